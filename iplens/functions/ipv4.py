@@ -30,7 +30,7 @@ PRIVATE_BLOCKS = (
 )
 
 _DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
-_DIGITS = r"^[0-9]{1,10}\z"
+_DIGITS = r"^[0-9]+\z"
 _MAX_PART = 2147483647
 
 
@@ -49,6 +49,22 @@ def _quad_value(stripped: Column) -> tuple[Column, Column]:
     return ok, value
 
 
+def _significant(p: Column) -> Column:
+    """The digits of a part without leading zeros ('' for zero)."""
+    return F.ltrim(p, F.lit("0"))
+
+
+def _readable_part(p: Column) -> Column:
+    """ASCII digits only, value at most 2147483647 (leading zeros allowed)."""
+    digits = _significant(p)
+    small = F.when(p.rlike(_DIGITS) & (F.length(digits) <= 10), digits)
+    return p.rlike(_DIGITS) & (F.length(digits) <= 10) & (F.coalesce(F.nullif(small, F.lit("")), F.lit("0")).cast("bigint") <= _MAX_PART)
+
+
+def _part_value(p: Column) -> Column:
+    return F.coalesce(F.nullif(_significant(p), F.lit("")), F.lit("0"))
+
+
 def ipv4_to_long_strict(ip: Column | str) -> Column:
     """Numeric value of a dotted quad with four parts of 0-255, else null.
 
@@ -69,11 +85,9 @@ def ipv4_to_long(ip: Column | str) -> Column:
     c = _col(ip)
     ok, value = _quad_value(F.rtrim(c, F.lit(".")))
     parts = split_keep_inner(c, ".")
-    readable = (F.size(parts) > 0) & F.forall(
-        parts, lambda p: p.rlike(_DIGITS) & (F.when(p.rlike(_DIGITS), p).cast("bigint") <= _MAX_PART)
-    )
+    readable = (F.size(parts) > 0) & F.forall(parts, _readable_part)
     folded = F.aggregate(
-        F.transform(parts, lambda p, i: F.struct(p.cast("double").alias("v"), i.alias("i"))),
+        F.transform(parts, lambda p, i: F.struct(_part_value(p).cast("double").alias("v"), i.alias("i"))),
         F.lit(0).cast("bigint"),
         lambda acc, x: (acc.cast("double") + x["v"] * F.pow(F.lit(256.0), F.lit(3) - x["i"])).cast("bigint"),
     )
