@@ -390,3 +390,15 @@ WITH {_TOKENS},
 c AS (SELECT token AS word, count(*) AS n FROM toks GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word ASC) AS INTEGER) AS rank, word, n
 FROM c ORDER BY n DESC, word ASC LIMIT 50"""
+
+UNKNOWN_IP_VIEWS_SQL = f"""
+WITH {_RANGE_LINES}, {_MONTH_VIEWS}, {_VIEW_FLAGS}
+SELECT ip, views FROM ip_flags WHERE NOT covered AND ip IS NOT NULL"""
+
+DAILY_VIEWS_SQL = """
+SELECT CAST(timezone('UTC', view_time) AS DATE) AS day, count(*)::BIGINT AS views,
+       count(DISTINCT ip)::BIGINT AS distinct_ips
+FROM page_views WHERE view_time IS NOT NULL GROUP BY 1"""
+
+ALL_DISTINCT_AD_ROWS_SQL = """
+SELECT DISTINCT ip, src, location, log_dir, event_time, request_id, campaign_id, bid_price, device FROM dsp_log"""
