@@ -4,14 +4,18 @@ Two encodings are offered.
 
 ``ipv4_to_long`` is lenient, as the ad-log tooling always was: the address is
 split at ``.`` (trailing empty parts dropped), every part must be ASCII digits
-no larger than 2147483647, and the parts are folded as
-``r = trunc(r + p_i * 256^(4-i))`` in double precision.  So ``1.2.3`` and
-``256.0.0.1`` still give numbers and a fifth part adds a fraction that is
-truncated away.  ``ipv4_to_long_strict`` accepts only four parts of 0-255.
-
-The common case, four parts of at most three digits each, is decoded with one
-regular expression and integer arithmetic; only unusual strings reach the
-generic fold, which uses Spark's ``aggregate`` higher-order function.
+with a value of at most 2147483647 (leading zeros are decimal), and the parts
+are folded as ``r = trunc(r + p_i * 256^(4-i))`` in double precision.  So
+``1.2.3`` and ``256.0.0.1`` still give numbers and a fifth part adds a
+fraction that is truncated away.  ``ipv4_to_long_strict`` accepts only four
+parts of one to three digits and 0-255.
+
+Both are one ``aggregate`` over the split parts, carrying a
+``(readable, value, count)`` accumulator, so the string is split once and
+each part is looked at once.  This matters when Spark pushes a filter on the
+result below a shuffle: a filter is evaluated without common-subexpression
+elimination, and an expression that mentioned the parts several times would
+be recomputed for every mention.
 """
 
 from __future__ import annotations
@@ -29,8 +33,6 @@ PRIVATE_BLOCKS = (
     (3232235520, 3232301055),
 )
 
-_DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
-_DIGITS = r"^[0-9]+\z"
 _MAX_PART = 2147483647
 
 
@@ -38,31 +40,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _quad_value(stripped: Column) -> tuple[Column, Column]:
-    """(is a dotted quad of 0-255 parts, its value) for a string without trailing dots."""
-    shaped = stripped.rlike(_DOTTED_QUAD)
-    octets = [F.when(shaped, F.regexp_extract(stripped, _DOTTED_QUAD, i)).cast("bigint") for i in range(1, 5)]
-    ok = shaped
-    for o in octets:
-        ok = ok & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return ok, value
+def _all_digits(p: Column) -> Column:
+    return (F.length(p) > 0) & (F.translate(p, "0123456789", "") == "")
 
 
-def _significant(p: Column) -> Column:
-    """The digits of a part without leading zeros ('' for zero)."""
-    return F.ltrim(p, F.lit("0"))
+def _lenient_part(p: Column) -> tuple[Column, Column]:
+    """(readable, value) of one part: digits only, at most 2147483647."""
+    significant = F.ltrim(p, F.lit("0"))
+    fits = _all_digits(p) & (F.length(significant) <= 10)
+    value = F.when(fits, F.concat(F.lit("0"), significant)).cast("bigint")
+    return fits & (value <= _MAX_PART), value
 
 
-def _readable_part(p: Column) -> Column:
-    """ASCII digits only, value at most 2147483647 (leading zeros allowed)."""
-    digits = _significant(p)
-    small = F.when(p.rlike(_DIGITS) & (F.length(digits) <= 10), digits)
-    return p.rlike(_DIGITS) & (F.length(digits) <= 10) & (F.coalesce(F.nullif(small, F.lit("")), F.lit("0")).cast("bigint") <= _MAX_PART)
+def ipv4_to_long(ip: Column | str) -> Column:
+    """Lenient numeric value of a dotted IP string, null when it cannot be read.
+
+    Null when there are no parts, or a part is empty, holds anything but
+    ASCII digits, or exceeds 2147483647.  No range check is made.
+    """
+    start = F.struct(F.lit(True).alias("ok"), F.lit(0).cast("bigint").alias("v"), F.lit(0).alias("i"))
 
+    def step(acc: Column, p: Column) -> Column:
+        readable, value = _lenient_part(p)
+        ok = acc["ok"] & readable
+        scaled = acc["v"].cast("double") + value.cast("double") * F.pow(F.lit(256.0), F.lit(3) - acc["i"])
+        return F.struct(ok.alias("ok"), F.when(ok, scaled.cast("bigint")).alias("v"), (acc["i"] + 1).alias("i"))
 
-def _part_value(p: Column) -> Column:
-    return F.coalesce(F.nullif(_significant(p), F.lit("")), F.lit("0"))
+    return F.aggregate(
+        split_keep_inner(_col(ip), "."), start, step, lambda acc: F.when(acc["ok"] & (acc["i"] > 0), acc["v"])
+    )
 
 
 def ipv4_to_long_strict(ip: Column | str) -> Column:
@@ -71,45 +77,37 @@ def ipv4_to_long_strict(ip: Column | str) -> Column:
     Trailing dots are ignored (they split into dropped empty parts) and
     leading zeros are decimal.
     """
-    c = _col(ip)
-    ok, value = _quad_value(F.rtrim(c, F.lit(".")))
-    return F.when(ok, value).otherwise(F.lit(None).cast("bigint"))
-
+    start = F.struct(F.lit(True).alias("ok"), F.lit(0).cast("bigint").alias("v"), F.lit(0).alias("i"))
 
-def ipv4_to_long(ip: Column | str) -> Column:
-    """Lenient numeric value of a dotted IP string, null when it cannot be read.
+    def step(acc: Column, p: Column) -> Column:
+        octet = F.when(_all_digits(p) & (F.length(p) <= 3), p).cast("bigint")
+        ok = acc["ok"] & F.coalesce(octet <= 255, F.lit(False)) & (acc["i"] < 4)
+        return F.struct(ok.alias("ok"), F.when(ok, acc["v"] * 256 + octet).alias("v"), (acc["i"] + 1).alias("i"))
 
-    Null when there are no parts, or a part is empty, holds anything but
-    ASCII digits, or exceeds 2147483647.  No range check is made.
-    """
-    c = _col(ip)
-    ok, value = _quad_value(F.rtrim(c, F.lit(".")))
-    parts = split_keep_inner(c, ".")
-    readable = (F.size(parts) > 0) & F.forall(parts, _readable_part)
-    folded = F.aggregate(
-        F.transform(parts, lambda p, i: F.struct(_part_value(p).cast("double").alias("v"), i.alias("i"))),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: (acc.cast("double") + x["v"] * F.pow(F.lit(256.0), F.lit(3) - x["i"])).cast("bigint"),
-    )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(ok, value)
-        .when(readable, folded)
-        .otherwise(F.lit(None).cast("bigint"))
+    return F.aggregate(
+        split_keep_inner(_col(ip), "."), start, step, lambda acc: F.when(acc["ok"] & (acc["i"] == 4), acc["v"])
     )
 
 
+def _private_prefixes() -> list[int]:
+    """The /16 prefixes (address >> 16) that make up the private blocks."""
+    return [p for lo, hi in PRIVATE_BLOCKS for p in range(lo >> 16, (hi >> 16) + 1)]
+
+
 def is_private_ipv4(ip_long: Column | str) -> Column:
-    """True when the number lies in one of the three private blocks, ends included."""
-    c = _col(ip_long)
-    cond = None
-    for lo, hi in PRIVATE_BLOCKS:
-        term = c.between(F.lit(lo), F.lit(hi))
-        cond = term if cond is None else cond | term
-    return cond
+    """True when the number lies in one of the three private blocks, ends included.
+
+    Every block is a union of whole /16 prefixes, so one set lookup on
+    ``ip >> 16`` decides it while mentioning the address only once.
+    """
+    return F.shiftright(_col(ip_long), 16).isin(_private_prefixes())
+
+
+def is_public_ipv4(ip_long: Column | str) -> Column:
+    """True for a non-null number outside the private blocks; null counts as false."""
+    return F.coalesce(~is_private_ipv4(ip_long), F.lit(False))
 
 
 def block24_start(ip_long: Column | str) -> Column:
     """First address of the /24 block holding the address."""
-    c = _col(ip_long)
-    return F.shiftleft(F.shiftright(c, 8), 8)
+    return F.shiftleft(F.shiftright(_col(ip_long), 8), 8)

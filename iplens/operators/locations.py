@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iplens.functions.ipv4 import ipv4_to_long, is_private_ipv4
+from iplens.functions.ipv4 import ipv4_to_long, is_private_ipv4, is_public_ipv4
 from iplens.functions.locations import city_of, location_parts, region_of
 from iplens.operators.keys import exclude_frequent_keys
 
@@ -50,8 +50,21 @@ def check_ad_rows(rows: DataFrame, ip: str = "ip", location: str = "location") -
 
 
 def valid_ad_rows(rows: DataFrame, ip: str = "ip", location: str = "location") -> DataFrame:
-    """Rows passing every check, with all their columns plus ``ip_long``."""
-    return check_ad_rows(rows, ip, location).where(F.col("reason") == "valid").drop("reason")
+    """Rows passing every check, with all their columns plus ``ip_long``.
+
+    The filter mentions the IPv4 encoding once, so it stays cheap when Spark
+    pushes it below a shuffle; ``ip_long`` is computed again only for the
+    rows that pass.
+    """
+    ip_c, loc_c = F.col(ip), F.col(location)
+    passes = (
+        ip_c.isNotNull()
+        & loc_c.isNotNull()
+        & (F.size(location_parts(loc_c)) != 1)
+        & (ip_c != "")
+        & is_public_ipv4(ipv4_to_long(ip_c))
+    )
+    return rows.where(passes).withColumn("ip_long", ipv4_to_long(ip_c))
 
 
 def with_city_region(df: DataFrame, location: str = "location") -> DataFrame:
