@@ -13,12 +13,9 @@ them as a quarantine table beside the valid ranges.  Reversed ranges
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iplens.functions.strings import part, split_keep_inner
-
-_BOUND = r"^[+-]?[0-9]+\z"
 _CSV_FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING"
 # Empty CSV fields are empty strings, not nulls; only a missing field is null.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
@@ -29,18 +26,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def _bound(field: Column) -> tuple[Column, Column]:
+    """(is a valid bound, its value): optional sign, ASCII digits, fits in 64 bits."""
+    value = field.try_cast("bigint")
+    shaped = F.translate(field, "+-0123456789", "") == ""
+    return value.isNotNull() & shaped, value
+
+
 def parse_range_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Annotate each line with ``is_valid``, ``ip_from``, ``ip_to`` and ``region_name``.
 
+    Only the first two fields decide validity, and a non-empty second field
+    always survives the dropping of trailing empty fields, so the line is
+    split at most twice.  The checks use a cast and a character filter, no
+    regular expression, which keeps them cheap wherever Spark inlines them.
+
     ``region_name`` is the fourth field of the line read as CSV with double
     quotes, so a quoted city holding a comma does not shift it; it is null
     when the line has fewer fields.
     """
-    fields = split_keep_inner(F.col(col), ",")
-    f1, f2 = part(fields, 1), part(fields, 2)
-    lo, hi = f1.try_cast("bigint"), f2.try_cast("bigint")
-    shaped = (F.size(fields) >= 2) & f1.rlike(_BOUND) & f2.rlike(_BOUND)
-    valid = F.coalesce(shaped & lo.isNotNull() & hi.isNotNull(), F.lit(False))
+    head = F.split(F.col(col), ",", 3)
+    ok_from, lo = _bound(F.get(head, 0))
+    ok_to, hi = _bound(F.get(head, 1))
+    valid = F.coalesce(ok_from & ok_to, F.lit(False))
     return lines.select(
         F.col(col).alias("value"),
         valid.alias("is_valid"),

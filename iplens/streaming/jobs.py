@@ -24,85 +24,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from iplens.functions.locations import city_of, location_parts, region_of
 from iplens.functions.strings import split_keep_inner
-from iplens.operators.locations import CONFLICT_RULES
+from iplens.operators.locations import CONFLICT_RULES, location_table, resolve_locations
 from iplens.operators.ranges import RangeIndex
-from iplens.streaming.state_functions import ip_progress, location_changes
+from iplens.streaming.state_functions import location_changes
 from iplens.streaming.common import change_log_writer, read_change_log, read_latest, start_change_log
 
 # --- coverage -----------------------------------------------------------------------------
 
-_IP_PROGRESS = "ip long, covered boolean, added long, views long, first_seen boolean"
-_TOTALS = StructType(
-    [StructField("total_rows", LongType()), StructField("covered_rows", LongType()),
-     StructField("unknown_ips", LongType())]
-)
+_TOTAL_COLUMNS = ("total_rows", "covered_rows", "unknown_ips")
 
 
-def flag_stream(rows: DataFrame, merged: RangeIndex, ip: str = "ip") -> DataFrame:
-    """Add ``covered`` to a stream using an index of *disjoint* ranges.
-
-    With disjoint ranges a left join matches at most once, so the stream-static
-    join neither drops nor repeats rows.
-    """
-    joined = merged.join(rows.select(ip), ip, "left")
-    return joined.select(ip, F.col(merged.lo).isNotNull().alias("covered"))
+def flag_stream(rows: DataFrame, index: RangeIndex, ip: str = "ip") -> DataFrame:
+    """``ip, covered`` for every row of a stream, by an existence join with a static range index."""
+    return index.flag(rows.select(ip), ip).select(ip, "covered")
 
 
 def start_coverage(spark: SparkSession, flagged: DataFrame, out: str):
     """Keep coverage totals of a flagged stream (``ip, covered``) under ``out``.
 
-    Writes the per-IP views to ``out/ips`` and, after every batch, the running
-    totals to ``out/totals``; both are change logs keyed by batch.
+    Two branches of the stream meet in one running aggregate: every row, and
+    the first sighting of each unknown IP (``dropDuplicates`` on the IP, whose
+    state remembers the IPs seen).  The aggregate's state holds the totals, so
+    each batch emits the new cumulative row, which is written to the change
+    log ``out`` under its batch.
     """
-    ips_path, totals_path = f"{out}/ips", f"{out}/totals"
-    start_change_log(spark, ips_path, StructType.fromDDL(_IP_PROGRESS))
-    zero = spark.createDataFrame([(0, 0, 0)], _TOTALS)
-    zero.write.mode("overwrite").parquet(f"{totals_path}/batch_id=-1")
-    write_ips = change_log_writer(ips_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_ips(batch, batch_id)
-        session = batch.sparkSession
-        changed = session.read.parquet(f"{ips_path}/batch_id={batch_id}")
-        delta = changed.agg(
-            F.coalesce(F.sum("added"), F.lit(0)).alias("d_total"),
-            F.coalesce(F.sum(F.when(F.col("covered"), F.col("added"))), F.lit(0)).alias("d_covered"),
-            F.count_if(F.col("first_seen") & ~F.col("covered") & F.col("ip").isNotNull()).alias("d_unknown"),
-        )
-        before = (
-            read_change_log(session, totals_path)
-            .where(F.col("batch_id") < batch_id)
-            .agg(F.max_by(F.struct("total_rows", "covered_rows", "unknown_ips"), "batch_id").alias("t"))
-            .first()["t"]
+    every_row = flagged.select("ip", "covered", F.lit(False).alias("first_unknown"))
+    first_unknown = (
+        flagged.where(~F.col("covered") & F.col("ip").isNotNull())
+        .dropDuplicates(["ip"])
+        .select("ip", "covered", F.lit(True).alias("first_unknown"))
+    )
+    totals = (
+        every_row.unionByName(first_unknown)
+        .groupBy()
+        .agg(
+            F.count_if(~F.col("first_unknown")).alias("total_rows"),
+            F.count_if(~F.col("first_unknown") & F.col("covered")).alias("covered_rows"),
+            F.count_if("first_unknown").alias("unknown_ips"),
         )
-        step = delta.first()
-        now = [(before["total_rows"] + step["d_total"], before["covered_rows"] + step["d_covered"],
-                before["unknown_ips"] + step["d_unknown"])]
-        session.createDataFrame(now, _TOTALS).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
-
-    return (
-        flagged.groupBy("ip")
-        .applyInPandasWithState(ip_progress, _IP_PROGRESS, "views long", "update", GroupStateTimeout.NoTimeout)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
     )
+    start_change_log(spark, out, totals.schema)
+    return totals.writeStream.outputMode("update").foreachBatch(change_log_writer(out))
 
 
 def read_coverage(spark: SparkSession, out: str) -> DataFrame:
-    """The latest published totals: ``total_rows, covered_rows, unknown_ips, coverage_pct``."""
-    totals = read_change_log(spark, f"{out}/totals")
-    latest = totals.agg(F.max_by(F.struct("total_rows", "covered_rows", "unknown_ips"), "batch_id").alias("t"))
+    """The latest published totals: ``total_rows, covered_rows, unknown_ips, coverage_pct``.
+
+    Before any row arrived the totals are zero and the percentage null.
+    """
+    log = read_change_log(spark, out)
+    latest = log.agg(F.max_by(F.struct(*_TOTAL_COLUMNS), "batch_id").alias("t"))
+    total = F.coalesce(F.col("t.total_rows"), F.lit(0)).cast("bigint")
+    covered = F.coalesce(F.col("t.covered_rows"), F.lit(0)).cast("bigint")
     return latest.select(
-        F.col("t.total_rows").alias("total_rows"),
-        F.col("t.covered_rows").alias("covered_rows"),
-        F.col("t.unknown_ips").alias("unknown_ips"),
-        F.try_divide(F.lit(100.0) * F.col("t.covered_rows"), F.col("t.total_rows").cast("double")).alias(
-            "coverage_pct"
-        ),
+        total.alias("total_rows"),
+        covered.alias("covered_rows"),
+        F.coalesce(F.col("t.unknown_ips"), F.lit(0)).cast("bigint").alias("unknown_ips"),
+        F.try_divide(F.lit(100.0) * covered, total.cast("double")).alias("coverage_pct"),
     )
 
 
@@ -200,22 +182,78 @@ def start_location_table(
     valid: DataFrame,
     out: str,
     cap: int = 2,
-    conflict: str = "any_repeat",
+    key: str = "request_id",
     publish_table: bool = True,
 ):
     """Maintain the IP location table from a stream of valid ad-log rows.
 
-    Every batch appends the key-level changes it caused to ``out/changes``
+    Built from Spark's own stateful operators: exact repeats are dropped
+    (keyed on ``key`` plus a hash of the whole row), then one running
+    aggregate per IP keeps its row count and the smallest and largest
+    ``(region, city)`` pair, which with ``cap <= 2`` describe all of an IP's
+    rows that can reach the table.  Each batch writes the IPs it changed to
+    the change log ``out/ips``; with ``publish_table`` it also rewrites
+    ``out/table`` from the latest state of every IP, so IPs that became
+    noisy or conflicting disappear from it.  For a larger cap use
+    :func:`start_location_changes`.
+    """
+    if cap > 2:
+        raise ValueError("the aggregate state describes at most two rows per IP; use start_location_changes")
+    columns = [c for c in valid.columns if c != "ip_long"]
+    hashed = valid.select(*columns).withColumn("_row_hash", F.xxhash64(*columns))
+    distinct = hashed.dropDuplicates([key, "_row_hash"])
+    parts = location_parts("location")
+    per_ip = (
+        distinct.select(
+            "ip", F.struct(region_of(parts).alias("region_name"), city_of(parts).alias("city_name")).alias("loc")
+        )
+        .groupBy("ip")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("loc").alias("lo"), F.max("loc").alias("hi"))
+    )
+    ips_path, table_path = f"{out}/ips", f"{out}/table"
+    start_change_log(spark, ips_path, per_ip.schema)
+    write_ips = change_log_writer(ips_path)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_ips(batch, batch_id)
+        if publish_table:
+            location_table_from_state(batch.sparkSession, out, cap).write.mode("overwrite").parquet(table_path)
+
+    return per_ip.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def location_table_from_state(spark: SparkSession, out: str, cap: int = 2, conflict: str = "any_repeat") -> DataFrame:
+    """The location table implied by the latest per-IP state: ``ip, city_name, region_name``."""
+    state = read_latest(spark, f"{out}/ips", ["ip"], ["n", "lo", "hi"])
+    entries = state.where(F.col("n") <= cap).select(
+        "ip", F.explode(F.when(F.col("n") == 1, F.array("lo")).otherwise(F.array("lo", "hi"))).alias("loc")
+    )
+    resolved = resolve_locations(entries.select("ip", "loc.city_name", "loc.region_name"))
+    return location_table(resolved, conflict)
+
+
+def start_location_changes(
+    spark: SparkSession,
+    valid: DataFrame,
+    out: str,
+    cap: int = 2,
+    conflict: str = "any_repeat",
+    publish_table: bool = True,
+):
+    """Emit every change of the IP location table as the batch that causes it arrives.
+
+    Every batch appends its key-level changes to ``out/changes``
     (``old_city`` null for an added key, ``new_city`` null for a removed
-    one) and, with ``publish_table``, rewrites ``out/table`` from them, so
-    keys whose IP later became noisy or conflicting disappear.
+    one) and, with ``publish_table``, rewrites ``out/table`` from them.
+    Each IP's state holds its distinct rows up to ``cap`` and collapses to a
+    "noisy" flag beyond it, so state stays bounded per IP for any cap.
     """
     if conflict not in CONFLICT_RULES:
         raise ValueError(f"conflict must be one of {CONFLICT_RULES}, not {conflict!r}")
     parts = location_parts("location")
     keyed = valid.select(
         F.col("ip"),
-        row_identity(valid).alias("row_id"),
+        row_identity(valid.drop("ip_long")).alias("row_id"),
         city_of(parts).alias("city_name"),
         region_of(parts).alias("region_name"),
     )
@@ -226,7 +264,7 @@ def start_location_table(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id)
         if publish_table:
-            current_location_table(batch.sparkSession, out).write.mode("overwrite").parquet(table_path)
+            table_from_changes(batch.sparkSession, out).write.mode("overwrite").parquet(table_path)
 
     return (
         keyed.groupBy("ip")
@@ -238,7 +276,7 @@ def start_location_table(
     )
 
 
-def current_location_table(spark: SparkSession, out: str) -> DataFrame:
+def table_from_changes(spark: SparkSession, out: str) -> DataFrame:
     """The table implied by all changes so far: ``ip, city_name, region_name``."""
     latest = read_latest(spark, f"{out}/changes", ["ip", "region_name"], ["new_city"])
     return latest.where(F.col("new_city").isNotNull()).select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from iplens.operators.locations import valid_ad_rows
-from iplens.operators.ranges import RangeIndex, merge_ranges
+from iplens.operators.ranges import RangeIndex
 from iplens.sources.logs import select_month
 from iplens.sources.ranges import ranges_from_lines
 from iplens.streaming import jobs
@@ -22,18 +22,18 @@ from iplens.streaming.common import run_until_drained, stream_table, work_folder
 YEAR, MONTH, CAP = 2018, 7, 2
 
 
-def merged_range_index(spark: SparkSession, range_lines: DataFrame, folder: str) -> RangeIndex:
-    """Validate and merge the range lines once, store them, and index the stored copy.
+def stored_range_index(spark: SparkSession, range_lines: DataFrame, folder: str) -> RangeIndex:
+    """Validate the range lines once, store the valid ranges, and index the stored copy.
 
-    The stream joins every micro-batch with this stored table, so the range
-    file is parsed and merged once per run, not once per batch.
+    Every micro-batch joins with this stored table, so the range file is
+    parsed once per run, not once per batch.
     """
-    merge_ranges(ranges_from_lines(range_lines)).write.mode("overwrite").parquet(folder)
+    ranges_from_lines(range_lines).write.mode("overwrite").parquet(folder)
     return RangeIndex.build(spark.read.parquet(folder))
 
 
 def _flagged_month_views(spark: SparkSession, root: str, work: str, year: int, month: int) -> DataFrame:
-    index = merged_range_index(spark, spark.read.parquet(f"{root.rstrip('/')}/ip_range_lines.parquet"),
+    index = stored_range_index(spark, spark.read.parquet(f"{root.rstrip('/')}/ip_range_lines.parquet"),
                                f"{work}/ranges")
     rows = select_month(stream_table(spark, root, "page_views"), year, month)
     return jobs.flag_stream(rows, index)
@@ -74,20 +74,17 @@ def streaming_dsp_distinct(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{work}/out")
 
 
-def _location_run(spark: SparkSession, root: str, year: int, month: int, cap: int) -> str:
+def streaming_ip_location_table(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
+                                cap: int = CAP) -> DataFrame:
     work = work_folder(spark, "locations")
     rows = valid_ad_rows(select_month(stream_table(spark, root, "dsp_log"), year, month))
     run_until_drained(jobs.start_location_table(spark, rows, f"{work}/out", cap), f"{work}/checkpoint")
-    return f"{work}/out"
-
-
-def streaming_ip_location_table(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
-                                cap: int = CAP) -> DataFrame:
-    out = _location_run(spark, root, year, month, cap)
-    return jobs.current_location_table(spark, out)
+    return jobs.location_table_from_state(spark, f"{work}/out", cap)
 
 
 def streaming_location_changes(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                                cap: int = CAP) -> DataFrame:
-    out = _location_run(spark, root, year, month, cap)
-    return jobs.read_location_changes(spark, out)
+    work = work_folder(spark, "location-changes")
+    rows = valid_ad_rows(select_month(stream_table(spark, root, "dsp_log"), year, month))
+    run_until_drained(jobs.start_location_changes(spark, rows, f"{work}/out", cap), f"{work}/checkpoint")
+    return jobs.read_location_changes(spark, f"{work}/out")

@@ -1,6 +1,6 @@
-"""Per-IP state functions of the streaming jobs, run by ``applyInPandasWithState``.
+"""The per-IP state function of the location change feed, run by ``applyInPandasWithState``.
 
-They depend only on pandas, and the module is registered to be pickled by
+It depends only on pandas, and the module is registered to be pickled by
 value, so executors run them without this package installed.
 """
 
@@ -14,22 +14,6 @@ from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 
-def ip_progress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows of one IP to its running view count and report the increment."""
-    before = state.get[0] if state.exists else 0
-    added = 0
-    covered = None
-    for pdf in batches:
-        added += len(pdf)
-        if covered is None and len(pdf):
-            covered = bool(pdf["covered"].iloc[0])
-    state.update((before + added,))
-    yield pd.DataFrame(
-        {"ip": [key[0]], "covered": [covered], "added": [added], "views": [before + added],
-         "first_seen": [before == 0]}
-    ).astype({"ip": "Int64", "added": "int64", "views": "int64"})
-
-
 def _table_rows(noisy: bool, cities: list, regions: list, conflict: str) -> dict:
     """Region -> city of the keys an IP contributes to the location table."""
     if noisy:

@@ -55,7 +55,7 @@ def test_coverage_stream_survives_restart_and_batching(spark, scratch):
     files = _staged_parts(spark, f"{root}/page_views.parquet", f"{scratch}/staged", 6)
     incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     schema = spark.read.parquet(f"{root}/page_views.parquet").schema
-    index = ST.merged_range_index(spark, spark.read.parquet(f"{root}/ip_range_lines.parquet"), f"{scratch}/ranges")
+    index = ST.stored_range_index(spark, spark.read.parquet(f"{root}/ip_range_lines.parquet"), f"{scratch}/ranges")
 
     def run():
         rows = select_month(stream_files(spark, incoming, schema, max_files_per_trigger=1), 2018, 7)
@@ -67,11 +67,11 @@ def test_coverage_stream_survives_restart_and_batching(spark, scratch):
     run()
     got = normalised(spark_rows(jobs.read_coverage(spark, out)))
     assert got == normalised(spark_rows(S.ip_coverage_month(spark, root)))
-    batches = spark.read.parquet(f"{out}/totals").where("batch_id >= 0").select("batch_id").distinct().count()
+    batches = spark.read.parquet(out).where("batch_id >= 0").select("batch_id").distinct().count()
     assert batches == 6
 
 
-def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch):
+def _location_restart(spark, scratch, start):
     root = str(data_dir() / "sf0.001")
     files = _staged_parts(spark, f"{root}/dsp_log.parquet", f"{scratch}/staged", 5)
     incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
@@ -79,15 +79,25 @@ def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch
 
     def run():
         rows = valid_ad_rows(select_month(stream_files(spark, incoming, schema, max_files_per_trigger=2), 2018, 7))
-        run_until_drained(jobs.start_location_table(spark, rows, out), ckpt)
+        run_until_drained(start(spark, rows, out), ckpt)
 
     _feed(files[:2], incoming)
     run()
     _feed(files[2:], incoming)
     run()
-    want = normalised(spark_rows(S.ip_location_table(spark, root)))
+    return out, normalised(spark_rows(S.ip_location_table(spark, root)))
+
+
+def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch):
+    out, want = _location_restart(spark, scratch, jobs.start_location_table)
+    assert normalised(spark_rows(spark.read.parquet(f"{out}/table"))) == want
+    assert normalised(spark_rows(jobs.location_table_from_state(spark, out))) == want
+
+
+def test_location_change_feed_survives_restart_and_ends_at_batch_table(spark, scratch):
+    out, want = _location_restart(spark, scratch, jobs.start_location_changes)
     assert normalised(spark_rows(spark.read.parquet(f"{out}/table"))) == want
-    assert normalised(spark_rows(jobs.current_location_table(spark, out))) == want
+    assert normalised(spark_rows(jobs.table_from_changes(spark, out))) == want
     changes = jobs.read_location_changes(spark, out)
     assert changes.where("old_city IS NULL AND new_city IS NULL").count() == 0
     assert set(r["change"] for r in changes.select("change").distinct().collect()) <= {"added", "removed", "changed"}
