@@ -44,3 +44,20 @@ def cut_cell(col: Column | str, width: int) -> Column:
     ``width - 3`` characters followed by ``...``, as console previews do."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width - 3), F.lit("..."))).otherwise(c)
+
+
+# One CSV field: a double-quoted run (quotes inside doubled) or anything up to the next comma.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def csv_field(col: Column | str, index: int) -> Column:
+    """The ``index``-th (1-based) field of a CSV line with double-quote quoting.
+
+    Quotes around a field are removed and doubled quotes inside it undone.
+    An empty field is the empty string; a missing field is null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    raw = F.get(F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1), index - 1)
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    inner = F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
+    return F.when(quoted, inner).otherwise(raw)

@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_CSV_FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING"
-# Empty CSV fields are empty strings, not nulls; only a missing field is null.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
+from iplens.functions.strings import csv_field
+
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +41,8 @@ def parse_range_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     regular expression, which keeps them cheap wherever Spark inlines them.
 
     ``region_name`` is the fourth field of the line read as CSV with double
-    quotes, so a quoted city holding a comma does not shift it; it is null
-    when the line has fewer fields.
+    quotes, so a quoted city holding a comma does not shift it; it is empty
+    when the field is empty and null when the line has fewer fields.
     """
     head = F.split(F.col(col), ",", 3)
     ok_from, lo = _bound(F.get(head, 0))
@@ -54,7 +53,7 @@ def parse_range_lines(lines: DataFrame, col: str = "value") -> DataFrame:
         valid.alias("is_valid"),
         F.when(valid, lo).alias("ip_from"),
         F.when(valid, hi).alias("ip_to"),
-        F.from_csv(F.col(col), _CSV_FIELDS, _CSV_OPTIONS)["f4"].alias("region_name"),
+        csv_field(col, 4).alias("region_name"),
     )
 
 
