@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iplens.functions.strings import cut_cell
+from iplens.operators.lineage import pin
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -43,16 +44,16 @@ def preview(df: DataFrame, order: Sequence[Column], n: int, width: int | None, c
 def dense_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """Number all rows of ``df`` 1..N in ``order``; ties are numbered in any order.
 
-    The sorted, locally numbered rows are checkpointed to the session's
-    checkpoint folder, so the per-partition counts and the numbering come
-    from the same materialised copy even if tasks are retried.
+    The sorted, locally numbered rows are pinned (see
+    :mod:`iplens.operators.lineage`), so the per-partition counts and the
+    numbering come from the same materialised copy even if tasks are retried.
     """
     sorted_rows = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    pinned = sorted_rows.checkpoint(eager=True)
+    pinned = pin(sorted_rows, "positions")
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from iplens.functions.dirs import dir_month_part, dir_year_part
 from iplens.functions.ipv4 import block24_start
+from iplens.operators.lineage import pin
 from iplens.operators.ordering import preview, top_k
 from iplens.operators.ranges import RangeIndex, best_covering_range, coverage_totals, nearest_ranges
 from iplens.sinks.files import write_numbers_as_text, write_table
@@ -208,8 +209,8 @@ def run_ip_coverage(
     Reads the range file as text, writes its invalid lines to
     ``quarantine_out``, reads only the month's rows of the page-view log,
     and returns the totals.  With ``unknown_out`` the unknown IPs are written
-    there as text, one number per line; the per-IP table is checkpointed
-    first, so the log is read once for both outputs.
+    there as text, one number per line; the per-IP table is pinned first, so
+    the log is read once for both outputs.
     """
     ranges, rejects = split_range_lines(read_lines(spark, range_path))
     if quarantine_out:
@@ -217,6 +218,6 @@ def run_ip_coverage(
     rows = scan_month(spark, log_path, year, month, require_rows=True)
     flagged = flag_ip_views(rows.select("ip"), ranges.select("ip_from", "ip_to"))
     if unknown_out:
-        flagged = flagged.checkpoint(eager=True)
+        flagged = pin(flagged, "ip-views")
         write_numbers_as_text(flagged.where(~F.col("covered") & F.col("ip").isNotNull()), "ip", unknown_out)
     return flagged.agg(*coverage_totals("ip", "views")).first().asDict()

@@ -14,25 +14,24 @@ local-mode session without one falls back to a fresh local folder.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run's checkpoints and outputs."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if base:
-        return f"{base.rstrip('/')}/iplens-{purpose}-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"iplens-{purpose}-")
-    raise ValueError("set spark.checkpoint.dir to a shared folder for streaming checkpoints and outputs")
+from iplens.operators.lineage import work_folder
+
+__all__ = [
+    "change_log_writer",
+    "read_change_log",
+    "read_latest",
+    "run_until_drained",
+    "start_change_log",
+    "stream_files",
+    "stream_table",
+    "work_folder",
+]
 
 
 def stream_files(
