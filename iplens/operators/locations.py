@@ -82,6 +82,26 @@ def _placeable() -> Column:
     return F.col("region_name").isNotNull() & (F.col("region_name") != "")
 
 
+def rows_within_cap(valid: DataFrame, cap: int = 2, ip: str = "ip", name: str = "n_rows") -> DataFrame:
+    """Every row whose IP has at most ``cap`` rows, with all its columns and the IP's count.
+
+    With ``cap <= 2`` the rows of an IP are recovered from one aggregation by
+    IP: its count and the smallest and largest whole row (as a struct) are
+    all of its rows when there are at most two.  A hot IP is thus reduced by
+    partial aggregation in every task instead of being shuffled whole to one
+    reducer for a join.  A larger cap counts per IP and joins the counts back.
+    """
+    if cap > 2:
+        return exclude_frequent_keys(valid, ip, cap, name)
+    columns = valid.columns
+    whole = F.struct(*[F.col(c) for c in columns])
+    per_ip = valid.groupBy(ip).agg(F.count(F.lit(1)).alias(name), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    rows = per_ip.where(F.col(name) <= cap).select(
+        F.col(name), F.explode(F.when(F.col(name) == 1, F.array("_lo")).otherwise(F.array("_lo", "_hi"))).alias("_row")
+    )
+    return rows.select(*[F.col("_row")[c].alias(c) for c in columns], name)
+
+
 def capped_entries(valid: DataFrame, cap: int = 2, ip: str = "ip", location: str = "location") -> DataFrame:
     """``(ip, city_name, region_name)`` of every valid row whose IP has at most ``cap`` rows.
 

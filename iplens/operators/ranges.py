@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iplens.operators.scan import DEFAULT_SHIFT, Running, bucket_of, running_aggregates
@@ -46,6 +46,7 @@ class RangeIndex:
     shift: int
     n_pieces: int
     broadcast: bool
+    n_ranges: int = 0
 
     @classmethod
     def build(
@@ -79,7 +80,7 @@ class RangeIndex:
                 break
         n_pieces = stats[f"p{chosen}"]
         pieces = usable.withColumn("_bucket", F.explode(F.sequence(bucket_of(lo, chosen), bucket_of(hi, chosen))))
-        return cls(pieces, lo, hi, chosen, n_pieces, n_pieces <= max_broadcast_rows)
+        return cls(pieces, lo, hi, chosen, n_pieces, n_pieces <= max_broadcast_rows, n)
 
     def _side(self) -> DataFrame:
         return F.broadcast(self.pieces) if self.broadcast else self.pieces
@@ -219,36 +220,60 @@ def nearest_ranges(
     lo: str = "ip_from",
     hi: str = "ip_to",
     shift: int = DEFAULT_SHIFT,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """For each distinct point, the greatest range end below it and the
     smallest range start above it (both strict), null where none exists.
 
-    An as-of lookup in both directions: points and range bounds are scanned
-    together in address order, with running maximum (upwards) and minimum
-    (downwards) carried across buckets.  Returns ``point, below_to,
-    above_from``.
+    Returns ``point, below_to, above_from``.  ``points`` should hold distinct
+    points.  The answer is the better of two candidates:
+
+    * within the point's own address bucket, found by joining the point with
+      the range bounds of that bucket;
+    * from the buckets before (or after) it, read from a table with one row
+      per bucket holding the running maximum end (minimum start), computed
+      over at most ``2**(32 - shift) + 2`` bucket rows.
+
+    Points are joined, never sorted or windowed, so they keep whatever
+    partitioning they came with.  The bound tables are broadcast when the
+    number of usable ranges (``n_ranges``, counted if not given) allows it.
     """
     usable = usable_ranges(ranges, lo, hi)
-    pts = points.select(F.col(point).alias("pos")).where(F.col("pos").isNotNull()).distinct()
-    as_point = pts.select("pos", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("end"),
-                          F.lit(None).cast("bigint").alias("start"))
-    ends = usable.select(F.col(hi).alias("pos")).distinct().select(
-        "pos", F.lit(1).alias("kind"), F.col("pos").alias("end"), F.lit(None).cast("bigint").alias("start"))
-    starts = usable.select(F.col(lo).alias("pos")).distinct().select(
-        "pos", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("end"), F.col("pos").alias("start"))
-    events = as_point.unionByName(ends).unionByName(starts)
-    up = running_aggregates(
-        events, "pos", [F.col("pos").asc(), F.col("kind").asc()], [Running("below_to", "max", F.col("end"))], shift
+    n = usable.count() if n_ranges is None else n_ranges
+    ends = usable.select(bucket_of(hi, shift).alias("_b"), F.col(hi).alias("_end"))
+    starts = usable.select(bucket_of(lo, shift).alias("_b"), F.col(lo).alias("_start"))
+    if n <= max_broadcast_rows:
+        ends, starts = F.broadcast(ends), F.broadcast(starts)
+
+    pts = points.select(F.col(point)).where(F.col(point).isNotNull()).withColumn("_b", bucket_of(point, shift))
+    below_here = pts.join(ends, (pts["_b"] == ends["_b"]) & (ends["_end"] < pts[point]), "left").groupBy(
+        point, pts["_b"]
+    ).agg(F.max("_end").alias("_below_here"))
+    near = below_here.join(starts, (below_here["_b"] == starts["_b"]) & (starts["_start"] > below_here[point]),
+                           "left").groupBy(point, below_here["_b"].alias("_b"), "_below_here").agg(
+        F.min("_start").alias("_above_here"))
+
+    per_bucket = (
+        ends.groupBy("_b").agg(F.max("_end").alias("_max_end"), F.lit(None).cast("bigint").alias("_min_start"))
+        .unionByName(starts.groupBy("_b").agg(F.lit(None).cast("bigint").alias("_max_end"),
+                                              F.min("_start").alias("_min_start")))
+        .unionByName(pts.select("_b").distinct().select("_b", F.lit(None).cast("bigint").alias("_max_end"),
+                                                        F.lit(None).cast("bigint").alias("_min_start")))
+        .groupBy("_b")
+        .agg(F.max("_max_end").alias("_max_end"), F.min("_min_start").alias("_min_start"))
     )
-    down = running_aggregates(
-        up,
-        "pos",
-        [F.col("pos").desc(), F.col("kind").asc()],
-        [Running("above_from", "min", F.col("start"))],
-        shift,
-        descending=True,
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    carries = per_bucket.select(
+        "_b", F.max("_max_end").over(earlier).alias("_below_before"), F.min("_min_start").over(later).alias("_above_after")
+    )
+    joined = near.join(F.broadcast(carries), "_b", "left")
+    return joined.select(
+        point,
+        F.greatest("_below_here", "_below_before").alias("below_to"),
+        F.least("_above_here", "_above_after").alias("above_from"),
     )
-    return down.where(F.col("kind") == 0).select(F.col("pos").alias(point), "below_to", "above_from")
 
 
 def overlapping_pairs(ranges: DataFrame, lo: str = "ip_from", hi: str = "ip_to") -> DataFrame:

@@ -126,8 +126,9 @@ def views_by_range_region(rows: DataFrame, ranges: DataFrame, ip: str = "ip") ->
 
 def unknown_ip_nearest_range(rows: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
     """Each unknown IP with the nearest range end below and start above it."""
-    unknown = unknown_ips(rows, ranges, ip)
-    near = nearest_ranges(unknown, ip, ranges)
+    index = RangeIndex.build(ranges)
+    unknown = unknown_ips(rows, index, ip)
+    near = nearest_ranges(unknown, ip, ranges, n_ranges=index.n_ranges)
     return near.select(
         ip,
         "below_to",

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iplens.functions.ipv4 import ipv4_to_long
-from iplens.operators.keys import attach_key_count, count_by_key
+from iplens.operators.keys import count_by_key
 from iplens.operators.locations import (
     capped_entries,
     check_ad_rows,
     location_table,
     resolve_locations,
+    rows_within_cap,
     valid_ad_rows,
 )
 from iplens.operators.ordering import dense_positions
@@ -73,7 +74,7 @@ def once_seen_ips(valid: DataFrame) -> DataFrame:
 
 def capped_rows(valid: DataFrame, cap: int = 2) -> DataFrame:
     """Valid rows of IPs with at most ``cap`` rows, each with its ``n_rows``."""
-    return attach_key_count(valid, "ip", "n_rows").where(F.col("n_rows") <= cap)
+    return rows_within_cap(valid, cap, "ip", "n_rows")
 
 
 def rows_sorted_by_ip(capped: DataFrame) -> DataFrame:
