@@ -264,7 +264,9 @@ def nearest_ranges(
         .agg(F.max("_max_end").alias("_max_end"), F.min("_min_start").alias("_min_start"))
     )
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    # A suffix minimum written as a prefix over the reversed order: Spark evaluates
+    # "following" frames row by row, a prefix frame incrementally.
+    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_bucket.select(
         "_b", F.max("_max_end").over(earlier).alias("_below_before"), F.min("_min_start").over(later).alias("_above_after")
     )
