@@ -46,6 +46,20 @@ def valid_distinct_rows(rows: DataFrame) -> DataFrame:
     return valid_ad_rows(distinct_rows(rows))
 
 
+def valid_location_rows(rows: DataFrame, copy_key: str | None = None) -> DataFrame:
+    """The distinct valid rows the location job needs: ``ip, location, ip_long``, one per distinct row.
+
+    Without ``copy_key`` this is :func:`valid_distinct_rows`, deduplicating
+    on every column.  When the log guarantees that rows sharing
+    ``copy_key`` are copies (a re-delivered request repeats its whole row),
+    deduplicating ``(ip, location, copy_key)`` keeps exactly one row per
+    distinct row while the shuffle carries three columns instead of all.
+    """
+    if copy_key is None:
+        return valid_distinct_rows(rows).select("ip", "location", "ip_long")
+    return valid_ad_rows(rows.select("ip", "location", copy_key).distinct()).select("ip", "location", "ip_long")
+
+
 def rejects_by_reason(rows: DataFrame) -> DataFrame:
     """Distinct rows counted by the first check they fail: ``reason, n_rows``."""
     checked = check_ad_rows(distinct_rows(rows))
@@ -169,23 +183,32 @@ def run_ip_location_table(
     cap: int = 2,
     conflict: str = "any_repeat",
     quarantine_out: str | None = None,
+    copy_key: str | None = None,
 ) -> str:
     """Monthly location job from files to files; returns the CSV path written.
 
     Reads only the month's rows, optionally writes rejected rows with their
     reason to ``quarantine_out``, and writes the dated CSV under ``out_root``.
+    ``copy_key`` names a column that identifies copies, if the log has one
+    (see :func:`valid_location_rows`).
     """
     rows = scan_month(spark, log_path, year, month, require_rows=True)
     if quarantine_out:
         write_table(rejected_rows(rows), quarantine_out)
-    table = ip_location_table(valid_distinct_rows(rows), cap, conflict)
+    table = ip_location_table(valid_location_rows(rows, copy_key), cap, conflict)
     return write_location_csv(table, out_root, run_date)
 
 
 def run_binary_day_location_table(
-    spark: SparkSession, path: str, run_date: _dt.date, out_root: str, cap: int = 2, conflict: str = "any_repeat"
+    spark: SparkSession,
+    path: str,
+    run_date: _dt.date,
+    out_root: str,
+    cap: int = 2,
+    conflict: str = "any_repeat",
+    copy_key: str | None = None,
 ) -> str:
     """Location job over one day's file with binary strings; returns the CSV path."""
     rows = read_binary_log(spark, path)
-    table = ip_location_table(valid_distinct_rows(rows), cap, conflict)
+    table = ip_location_table(valid_location_rows(rows, copy_key), cap, conflict)
     return write_location_csv(table, out_root, run_date)

@@ -45,6 +45,11 @@ def _valid_ads(spark: SparkSession, root: str, year: int, month: int) -> DataFra
     return loc.valid_distinct_rows(select_month(table(spark, root, "dsp_log"), year, month))
 
 
+def _location_rows(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
+    # The ad log promises that rows sharing a request_id are copies of one row.
+    return loc.valid_location_rows(select_month(table(spark, root, "dsp_log"), year, month), copy_key="request_id")
+
+
 def _binary_day(spark: SparkSession, root: str) -> DataFrame:
     return decode_binary_strings(table(spark, root, "dsp_day_binary"))
 
@@ -184,15 +189,15 @@ def decode_binary_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ip_row_counts(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    return loc.ip_row_counts(_valid_ads(spark, root, year, month))
+    return loc.ip_row_counts(_location_rows(spark, root, year, month))
 
 
 def noisy_ips(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH, cap: int = CAP) -> DataFrame:
-    return loc.noisy_ips(_valid_ads(spark, root, year, month), cap)
+    return loc.noisy_ips(_location_rows(spark, root, year, month), cap)
 
 
 def once_seen_ips(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    return loc.once_seen_ips(_valid_ads(spark, root, year, month))
+    return loc.once_seen_ips(_location_rows(spark, root, year, month))
 
 
 def capped_dsp_rows(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
@@ -206,49 +211,51 @@ def sort_by_ip(spark: SparkSession, root: str, year: int = YEAR, month: int = MO
 
 def resolve_locations(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                       cap: int = CAP) -> DataFrame:
-    return loc.resolved_keys(_valid_ads(spark, root, year, month), cap).select(
+    return loc.resolved_keys(_location_rows(spark, root, year, month), cap).select(
         "ip", "region_name", "city_name", "n_rows", "n_cities", "is_conflict", "cities_differ"
     )
 
 
 def location_conflicts(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                        cap: int = CAP) -> DataFrame:
-    return loc.location_conflicts(_valid_ads(spark, root, year, month), cap)
+    return loc.location_conflicts(_location_rows(spark, root, year, month), cap)
 
 
 def location_key_count(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                        cap: int = CAP) -> DataFrame:
-    return loc.location_key_count(_valid_ads(spark, root, year, month), cap)
+    return loc.location_key_count(_location_rows(spark, root, year, month), cap)
 
 
 def ip_location_table(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                       cap: int = CAP) -> DataFrame:
-    return loc.ip_location_table(_valid_ads(spark, root, year, month), cap, "any_repeat")
+    return loc.ip_location_table(_location_rows(spark, root, year, month), cap, "any_repeat")
 
 
 def ip_location_table_city_differs(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                                    cap: int = CAP) -> DataFrame:
-    return loc.ip_location_table(_valid_ads(spark, root, year, month), cap, "city_differs")
+    return loc.ip_location_table(_location_rows(spark, root, year, month), cap, "city_differs")
 
 
 def ip_location_table_binary_day(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
-    return loc.ip_location_table(loc.valid_distinct_rows(_binary_day(spark, root)), cap, "any_repeat")
+    # The day file promises that rows sharing a request_id are copies of one row.
+    rows = loc.valid_location_rows(_binary_day(spark, root), copy_key="request_id")
+    return loc.ip_location_table(rows, cap, "any_repeat")
 
 
 def location_table_changes(spark: SparkSession, root: str, year: int = YEAR, old_month: int = MONTH,
                            new_month: int = MONTH + 1, cap: int = CAP) -> DataFrame:
-    old = loc.ip_location_table(_valid_ads(spark, root, year, old_month), cap)
-    new = loc.ip_location_table(_valid_ads(spark, root, year, new_month), cap)
+    old = loc.ip_location_table(_location_rows(spark, root, year, old_month), cap)
+    new = loc.ip_location_table(_location_rows(spark, root, year, new_month), cap)
     return loc.location_table_changes(old, new)
 
 
 def dsp_ip_coverage(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
-    return loc.ad_ip_coverage(_valid_ads(spark, root, year, month), _ranges(spark, root))
+    return loc.ad_ip_coverage(_location_rows(spark, root, year, month), _ranges(spark, root))
 
 
 def location_range_agreement(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,
                              cap: int = CAP) -> DataFrame:
-    table_rows = loc.ip_location_table(_valid_ads(spark, root, year, month), cap)
+    table_rows = loc.ip_location_table(_location_rows(spark, root, year, month), cap)
     return loc.location_range_agreement(table_rows, _ranges(spark, root, with_region=True))
 
 
