@@ -402,3 +402,63 @@ FROM page_views WHERE view_time IS NOT NULL GROUP BY 1"""
 
 ALL_DISTINCT_AD_ROWS_SQL = """
 SELECT DISTINCT ip, src, location, log_dir, event_time, request_id, campaign_id, bid_price, device FROM dsp_log"""
+
+_MONTH_AD_ROWS = f"""
+month_ads AS (SELECT * FROM dsp_log WHERE {_in_month('log_dir')})"""
+
+PROJECTED_IPS_SQL = f"""
+WITH {_MONTH_VIEWS}, {_MONTH_AD_ROWS}
+SELECT ip, NULL::VARCHAR AS ip_text FROM month_views
+UNION ALL
+SELECT NULL::BIGINT AS ip, ip AS ip_text FROM month_ads"""
+
+NONEMPTY_IP_ADS_SQL = f"""
+WITH {_MONTH_AD_ROWS}
+SELECT * FROM month_ads WHERE ip IS NOT NULL AND ip <> ''"""
+
+LOCATION_PARTS_ADS_SQL = f"""
+WITH {_MONTH_AD_ROWS}
+SELECT * FROM month_ads WHERE len({_split('location', ',')}) <> 1"""
+
+PUBLIC_IP_ADS_SQL = f"""
+WITH {_MONTH_AD_ROWS},
+{_IPV4.replace("{source}", "SELECT DISTINCT ip FROM month_ads WHERE ip IS NOT NULL")}
+SELECT a.*, e.ip_long FROM month_ads a JOIN ip_encoded e ON a.ip = e.ip
+WHERE e.ip_long IS NOT NULL AND NOT (e.ip_long BETWEEN 167772160 AND 184549375
+  OR e.ip_long BETWEEN 2886729728 AND 2887778303 OR e.ip_long BETWEEN 3232235520 AND 3232301055)"""
+
+MULTIPLICITY_SQL = f"""
+WITH {_ad_rows(_MONTH_ADS)}
+SELECT ip, location, request_id, CASE WHEN n_rows = 1 THEN 'once' ELSE 'twice' END AS multiplicity FROM capped"""
+
+COVERED_IPS_SQL = f"""
+WITH {_RANGE_LINES}, {_MONTH_VIEWS}, {_VIEW_FLAGS}
+SELECT ip FROM ip_flags WHERE covered"""
+
+ROWS_WITH_KEY_COUNT_SQL = f"""
+WITH {_ad_rows(_MONTH_ADS)}
+SELECT v.*, c.n_rows FROM valid v JOIN ip_counts c ON v.ip = c.ip"""
+
+ROW_COUNTS_SQL = f"""
+WITH {_MONTH_VIEWS}
+SELECT count(*) AS rows, count(ip)::BIGINT AS rows_with_ip FROM month_views"""
+
+DISTINCT_VIEW_IPS_SQL = f"""
+WITH {_MONTH_VIEWS}
+SELECT DISTINCT ip FROM month_views"""
+
+SQL_IP_COUNTS_SQL = f"""
+WITH {_ad_rows(_MONTH_ADS)}
+SELECT ip, count(ip) AS count FROM valid GROUP BY ip"""
+
+DISTINCT_KEY_TOTALS_SQL = f"""
+WITH {_RANGE_LINES}, {_MONTH_VIEWS}, {_VIEW_FLAGS}, {_ad_rows(_MONTH_ADS)}, {_TOKENS}
+SELECT (SELECT count(DISTINCT token) FROM toks) AS words,
+       (SELECT count(*) FROM ip_flags WHERE NOT covered AND ip IS NOT NULL) AS unknown_ips,
+       (SELECT count(*) FROM keys) AS location_keys"""
+
+LOCATION_CLASSES_SQL = f"""
+WITH {_ad_rows(_MONTH_ADS)}
+SELECT pl.ip, pl.city_name, pl.region_name, c.n_rows AS seen
+FROM placed pl JOIN ip_counts c ON pl.ip = c.ip
+WHERE pl.region_name <> ''"""

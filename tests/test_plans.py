@@ -7,14 +7,17 @@ import inspect
 import pytest
 
 from conftest import data_dir
+from iplens.plans import blocks as B
 from iplens.plans import standard as S
 
 BATCH_REPORTS = {
     name: fn
-    for name, fn in inspect.getmembers(S, inspect.isfunction)
-    if fn.__module__ == S.__name__ and not name.startswith("_") and name != "table"
+    for module in (S, B)
+    for name, fn in inspect.getmembers(module, inspect.isfunction)
+    if fn.__module__ == module.__name__ and not name.startswith("_") and name != "table"
 }
-NEEDS_CHECKPOINT = {"sort_by_ip"}
+# These write files while being built, so their plans are checked through their parts.
+NEEDS_CHECKPOINT = {"sort_by_ip", "write_unknown_ips", "write_location_csv_report"}
 
 
 def _plan(df) -> str:

@@ -12,6 +12,7 @@ import pytest
 
 from compare import duckdb_rows, normalised, spark_rows
 from conftest import data_dir
+from iplens.plans import blocks as B
 from iplens.plans import reference_sql as R
 from iplens.plans import standard as S
 
@@ -63,6 +64,21 @@ CASES = {
     "tokens": (S.tokens, R.TOKENS_SQL),
     "word_count_by_file": (S.word_count_by_file, R.WORD_COUNT_BY_FILE_SQL),
     "top_words": (S.top_words_report, R.TOP_WORDS_SQL),
+    "write_unknown_ips": (B.write_unknown_ips, R.MONTHLY_UNKNOWN_IPS_SQL),
+    "write_location_csv": (B.write_location_csv_report, R.LOCATION_TABLE_SQL),
+    "project_ip": (B.project_ip, R.PROJECTED_IPS_SQL),
+    "filter_nonempty_ip": (B.filter_nonempty_ip, R.NONEMPTY_IP_ADS_SQL),
+    "filter_location_parts": (B.filter_location_parts, R.LOCATION_PARTS_ADS_SQL),
+    "filter_public_ip": (B.filter_public_ip, R.PUBLIC_IP_ADS_SQL),
+    "split_by_multiplicity": (B.split_by_multiplicity, R.MULTIPLICITY_SQL),
+    "range_semi_join": (B.range_semi_join, R.COVERED_IPS_SQL),
+    "exclude_frequent_keys": (B.exclude_frequent_keys, R.CAPPED_AD_ROWS_SQL),
+    "attach_key_count": (B.attach_key_count, R.ROWS_WITH_KEY_COUNT_SQL),
+    "count_rows": (B.count_rows, R.ROW_COUNTS_SQL),
+    "distinct_keys": (B.distinct_keys, R.DISTINCT_VIEW_IPS_SQL),
+    "sql_count_by_key": (B.sql_count_by_key, R.SQL_IP_COUNTS_SQL),
+    "count_keys": (B.count_keys, R.DISTINCT_KEY_TOTALS_SQL),
+    "union_location_classes": (B.union_location_classes, R.LOCATION_CLASSES_SQL),
 }
 
 
