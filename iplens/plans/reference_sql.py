@@ -462,3 +462,29 @@ WITH {_ad_rows(_MONTH_ADS)}
 SELECT pl.ip, pl.city_name, pl.region_name, c.n_rows AS seen
 FROM placed pl JOIN ip_counts c ON pl.ip = c.ip
 WHERE pl.region_name <> ''"""
+
+LOCATION_TABLE_REACH_SQL = f"""
+WITH {_MONTH_VIEWS}, {_ad_rows(_MONTH_ADS)},
+located AS (SELECT DISTINCT e.ip_long FROM keys k JOIN ip_encoded e ON k.ip = e.ip WHERE k.n_rows = 1),
+c AS (SELECT ip, count(*) AS views FROM month_views GROUP BY ip),
+f AS (SELECT c.*, l.ip_long IS NOT NULL AS hit FROM c LEFT JOIN located l ON c.ip = l.ip_long)
+SELECT coalesce(sum(views), 0)::BIGINT AS total_rows,
+       coalesce(sum(views) FILTER (WHERE hit), 0)::BIGINT AS placed_rows,
+       count(ip)::BIGINT AS distinct_ips, count(*) FILTER (WHERE hit)::BIGINT AS placed_ips,
+       CASE WHEN coalesce(sum(views), 0) = 0 THEN NULL
+            ELSE 100.0 * coalesce(sum(views) FILTER (WHERE hit), 0)::DOUBLE / sum(views)::DOUBLE END AS placed_pct
+FROM f"""
+
+LATE_ROWS_BY_DIR_SQL = """
+WITH d AS (
+  SELECT log_dir, view_time,
+         CASE WHEN regexp_full_match(log_dir, '[0-9]{4}_[0-9]{2}_[0-9]{2}')
+              THEN CAST(try_strptime(log_dir, '%Y_%m_%d') AS DATE) END AS dir_date
+  FROM page_views),
+l AS (SELECT log_dir, dir_date, view_time,
+             date_diff('day', CAST(timezone('UTC', view_time) AS DATE), dir_date) AS late FROM d)
+SELECT log_dir, count(*)::BIGINT AS rows, count(view_time)::BIGINT AS timed_rows,
+       CASE WHEN any_value(dir_date) IS NOT NULL THEN count(*) FILTER (WHERE late > 0) END::BIGINT AS late_rows,
+       CASE WHEN any_value(dir_date) IS NOT NULL THEN coalesce(max(late) FILTER (WHERE late > 0), 0) END::INTEGER
+         AS max_late_days
+FROM l GROUP BY log_dir"""

@@ -13,6 +13,7 @@ import pytest
 from compare import duckdb_rows, normalised, spark_rows
 from conftest import data_dir
 from iplens.plans import blocks as B
+from iplens.plans import quality as Q
 from iplens.plans import reference_sql as R
 from iplens.plans import standard as S
 
@@ -79,6 +80,8 @@ CASES = {
     "sql_count_by_key": (B.sql_count_by_key, R.SQL_IP_COUNTS_SQL),
     "count_keys": (B.count_keys, R.DISTINCT_KEY_TOTALS_SQL),
     "union_location_classes": (B.union_location_classes, R.LOCATION_CLASSES_SQL),
+    "location_table_reach": (Q.location_table_reach_report, R.LOCATION_TABLE_REACH_SQL),
+    "late_page_views_by_dir": (Q.late_page_views_by_dir, R.LATE_ROWS_BY_DIR_SQL),
 }
 
 
