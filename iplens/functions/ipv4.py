@@ -2,7 +2,7 @@
 
 Two encodings are offered.
 
-``ipv4_to_long`` is lenient, as the ad-log tooling always was: the address is
+``ipv4_to_long`` is lenient, as the ad logs have always been read: the address is
 split at ``.`` (trailing empty parts dropped), every part must be ASCII digits
 with a value of at most 2147483647 (leading zeros are decimal), and the parts
 are folded as ``r = trunc(r + p_i * 256^(4-i))`` in double precision.  So
