@@ -46,3 +46,21 @@ def test_location_table_filters_before_deduplicating(spark):
     # the validity filter sits below the whole-row deduplication, so rejected rows are never shuffled
     assert optimized.rindex("Filter") > optimized.index("Aggregate [ip#")
     assert _plan(df).count("Exchange hashpartitioning") == 2
+
+
+def test_capped_rows_need_no_join_back_on_the_ip(spark):
+    plan = _plan(S.capped_dsp_rows(spark, str(data_dir() / "sf0.001")))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    assert "partial_count" in plan
+
+
+def test_coverage_counts_partially_before_the_shuffle(spark):
+    plan = _plan(S.ip_coverage_month(spark, str(data_dir() / "sf0.001")))
+    partial = plan.index("partial_count(1)")
+    shuffle = plan.index("Exchange hashpartitioning(ip")
+    assert shuffle < partial  # the printed plan lists the consumer above the producer
+
+
+def test_location_reports_shuffle_three_columns_when_copies_share_a_key(spark):
+    plan = _plan(S.ip_location_table(spark, str(data_dir() / "sf0.001")))
+    assert "ReadSchema: struct<ip:string,location:string,log_dir:string,request_id:string>" in plan
