@@ -83,7 +83,9 @@ class RangeIndex:
         return cls(pieces, lo, hi, chosen, n_pieces, n_pieces <= max_broadcast_rows, n)
 
     def _side(self) -> DataFrame:
-        return F.broadcast(self.pieces) if self.broadcast else self.pieces
+        # Beyond the counted limit, say so explicitly: the planner's size estimate of an
+        # exploded table can be far too small and would otherwise broadcast it anyway.
+        return F.broadcast(self.pieces) if self.broadcast else self.pieces.hint("merge")
 
     def flag(self, points: DataFrame, point: str, name: str = "covered") -> DataFrame:
         """Add a boolean ``name``: does at least one range cover ``point``?
@@ -245,6 +247,8 @@ def nearest_ranges(
     starts = usable.select(bucket_of(lo, shift).alias("_b"), F.col(lo).alias("_start"))
     if n <= max_broadcast_rows:
         ends, starts = F.broadcast(ends), F.broadcast(starts)
+    else:
+        ends, starts = ends.hint("merge"), starts.hint("merge")
 
     pts = points.select(F.col(point)).where(F.col(point).isNotNull()).withColumn("_b", bucket_of(point, shift))
     below_here = pts.join(ends, (pts["_b"] == ends["_b"]) & (ends["_end"] < pts[point]), "left").groupBy(

@@ -168,6 +168,7 @@ def start_distinct_rows(rows: DataFrame, out: str, key: str = "request_id"):
 # --- location table -----------------------------------------------------------------------
 
 _CHANGE = "ip string, region_name string, old_city string, new_city string"
+_TABLE = "ip string, city_name string, region_name string"
 _LOCATION_STATE = "noisy boolean, ids array<string>, cities array<string>, regions array<string>"
 
 
@@ -212,6 +213,8 @@ def start_location_table(
     )
     ips_path, table_path = f"{out}/ips", f"{out}/table"
     start_change_log(spark, ips_path, per_ip.schema)
+    if publish_table:
+        spark.createDataFrame([], _TABLE).write.mode("overwrite").parquet(table_path)
     write_ips = change_log_writer(ips_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
