@@ -29,7 +29,7 @@ from iplens.operators.lineage import pin
 from iplens.operators.ordering import preview, top_k
 from iplens.operators.ranges import RangeIndex, best_covering_range, coverage_totals, nearest_ranges
 from iplens.sinks.files import write_numbers_as_text, write_table
-from iplens.sources.logs import scan_month
+from iplens.sources.logs import read_month
 from iplens.sources.ranges import read_lines, split_range_lines
 
 
@@ -204,19 +204,21 @@ def run_ip_coverage(
     month: int,
     unknown_out: str | None = None,
     quarantine_out: str | None = None,
+    daily_dirs: bool = False,
 ) -> dict:
     """Monthly coverage job from files to files.
 
     Reads the range file as text, writes its invalid lines to
     ``quarantine_out``, reads only the month's rows of the page-view log,
-    and returns the totals.  With ``unknown_out`` the unknown IPs are written
+    and returns the totals; ``daily_dirs`` reads ``<log_path>/yyyy_MM_dd``
+    folders instead of one table.  With ``unknown_out`` the unknown IPs are written
     there as text, one number per line; the per-IP table is pinned first, so
     the log is read once for both outputs.
     """
     ranges, rejects = split_range_lines(read_lines(spark, range_path))
     if quarantine_out:
         write_table(rejects, quarantine_out)
-    rows = scan_month(spark, log_path, year, month, require_rows=True)
+    rows = read_month(spark, log_path, year, month, daily_dirs)
     flagged = flag_ip_views(rows.select("ip"), ranges.select("ip_from", "ip_to"))
     if unknown_out:
         flagged = pin(flagged, "ip-views")

@@ -30,10 +30,11 @@ from iplens.operators.locations import (
     rows_within_cap,
     valid_ad_rows,
 )
+from iplens.operators.lineage import pin
 from iplens.operators.ordering import dense_positions
 from iplens.operators.ranges import RangeIndex, best_covering_range, coverage_totals
 from iplens.sinks.files import write_location_csv, write_table
-from iplens.sources.logs import read_binary_log, scan_month
+from iplens.sources.logs import read_binary_log, read_month
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -184,15 +185,17 @@ def run_ip_location_table(
     conflict: str = "any_repeat",
     quarantine_out: str | None = None,
     copy_key: str | None = None,
+    daily_dirs: bool = False,
 ) -> str:
     """Monthly location job from files to files; returns the CSV path written.
 
     Reads only the month's rows, optionally writes rejected rows with their
     reason to ``quarantine_out``, and writes the dated CSV under ``out_root``.
     ``copy_key`` names a column that identifies copies, if the log has one
-    (see :func:`valid_location_rows`).
+    (see :func:`valid_location_rows`); ``daily_dirs`` reads
+    ``<log_path>/yyyy_MM_dd`` folders instead of one table.
     """
-    rows = scan_month(spark, log_path, year, month, require_rows=True)
+    rows = read_month(spark, log_path, year, month, daily_dirs)
     if quarantine_out:
         write_table(rejected_rows(rows), quarantine_out)
     table = ip_location_table(valid_location_rows(rows, copy_key), cap, conflict)
@@ -212,3 +215,23 @@ def run_binary_day_location_table(
     rows = read_binary_log(spark, path)
     table = ip_location_table(valid_location_rows(rows, copy_key), cap, conflict)
     return write_location_csv(table, out_root, run_date)
+
+
+def run_ad_rejects(
+    spark: SparkSession,
+    log_path: str,
+    year: int,
+    month: int,
+    quarantine_out: str,
+    daily_dirs: bool = False,
+) -> dict[str, int]:
+    """Check a month of ad rows: write rejected rows with their reason, return counts by reason.
+
+    The checked rows are pinned once, so the quarantine write and the counts
+    read the log a single time.
+    """
+    rows = read_month(spark, log_path, year, month, daily_dirs)
+    checked = pin(check_ad_rows(distinct_rows(rows)), "ad-checks")
+    write_table(checked.where(F.col("reason") != "valid").drop("ip_long"), quarantine_out)
+    counts = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    return {r["reason"]: r["n_rows"] for r in counts.collect()}

@@ -4,6 +4,7 @@ from iplens.sources.logs import (
     EmptyMonthError,
     decode_binary_strings,
     read_binary_log,
+    read_month,
     read_parquet,
     scan_month,
     scan_month_dirs,
@@ -27,6 +28,7 @@ __all__ = [
     "ranges_from_lines",
     "read_binary_log",
     "read_lines",
+    "read_month",
     "read_parquet",
     "scan_month",
     "scan_month_dirs",

@@ -87,3 +87,16 @@ def decode_binary_strings(df: DataFrame) -> DataFrame:
 def read_binary_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet log whose strings are stored as plain binary, as text."""
     return decode_binary_strings(spark.read.parquet(path))
+
+
+def read_month(spark: SparkSession, path: str, year: int, month: int, daily_dirs: bool = False,
+               dir_col: str = "log_dir") -> DataFrame:
+    """One month of a log in either layout; an empty month is an error.
+
+    ``daily_dirs`` selects the ``<path>/yyyy_MM_dd`` layout (a path glob);
+    otherwise ``path`` is one table whose rows name their directory in
+    ``dir_col`` (a pushed-down filter).
+    """
+    if daily_dirs:
+        return scan_month_dirs(spark, path, year, month, dir_col)
+    return scan_month(spark, path, year, month, dir_col, require_rows=True)

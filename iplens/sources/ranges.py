@@ -75,6 +75,13 @@ def range_line_rejects(lines: DataFrame, col: str = "value") -> DataFrame:
     return split_range_lines(lines, col)[1]
 
 
-def load_ip_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Read a range file as text and return its valid ranges ``ip_from, ip_to``."""
-    return ranges_from_lines(read_lines(spark, path))
+def load_ip_ranges(spark: SparkSession, path: str, quarantine_out: str | None = None) -> DataFrame:
+    """Read a range file as text and return its valid ranges ``ip_from, ip_to``.
+
+    With ``quarantine_out`` the invalid lines are first written there as
+    Parquet (the write fails if the folder exists).
+    """
+    ranges, rejects = split_range_lines(read_lines(spark, path))
+    if quarantine_out:
+        rejects.write.mode("errorifexists").parquet(quarantine_out)
+    return ranges.select("ip_from", "ip_to")

@@ -168,3 +168,31 @@ def test_approximate_reports_stay_within_bounds(spark, folder):
         above = sum(1 for v in values if v >= r["views"])
         assert r["views"] in values
         assert below >= (r["q"] - 0.01) * len(values) and above >= (1 - r["q"] - 0.01) * len(values)
+
+
+def _daily_folders(spark, table_path: str, folder: str) -> None:
+    """Write a log table as one Parquet folder per daily directory, as logs are delivered."""
+    log = spark.read.parquet(table_path)
+    for name in [r["log_dir"] for r in log.select("log_dir").distinct().collect()]:
+        log.where(F.col("log_dir") == name).drop("log_dir").write.parquet(f"{folder}/{name}")
+
+
+def test_jobs_read_daily_folders(spark, scratch):
+    from iplens.plans.locations import run_ad_rejects
+    from iplens.sources.ranges import load_ip_ranges
+
+    root = data_dir() / "sf0.001"
+    spark.read.parquet(str(root / "ip_range_lines.parquet")).write.text(f"{scratch}/ranges")
+    _daily_folders(spark, str(root / "page_views.parquet"), f"{scratch}/views")
+    totals = run_ip_coverage(spark, f"{scratch}/ranges", f"{scratch}/views", 2018, 7, daily_dirs=True)
+    assert totals == S.ip_coverage_month(spark, str(root)).first().asDict()
+
+    ranges = load_ip_ranges(spark, f"{scratch}/ranges", quarantine_out=f"{scratch}/bad")
+    assert ranges.count() == S.load_ip_ranges(spark, str(root)).count()
+    assert spark.read.parquet(f"{scratch}/bad").count() == S.range_line_rejects(spark, str(root)).count()
+
+    _daily_folders(spark, str(root / "dsp_log.parquet"), f"{scratch}/ads")
+    counts = run_ad_rejects(spark, f"{scratch}/ads", 2018, 7, f"{scratch}/rejected", daily_dirs=True)
+    want = {r["reason"]: r["n_rows"] for r in S.dsp_rejects_by_reason(spark, str(root)).collect()}
+    assert counts == want
+    assert spark.read.parquet(f"{scratch}/rejected").count() == sum(n for r, n in want.items() if r != "valid")

@@ -162,3 +162,17 @@ def test_location_table_changes(spark):
     new = spark.createDataFrame([("1", "A", "R"), ("2", "X", "R"), ("4", "D", "R")], "ip string, city_name string, region_name string")
     got = sorted(tuple(r) for r in L.location_table_changes(old, new).collect())
     assert got == [("2", "R", "changed", "B", "X"), ("3", "R", "removed", "C", None), ("4", "R", "added", None, "D")]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_sort_by_ip_numbers_the_capped_rows_in_ip_order(spark, folder):
+    from conftest import data_dir
+    from iplens.plans import standard as S
+
+    root = str(data_dir() / folder)
+    got = S.sort_by_ip(spark, root).collect()
+    capped = S.capped_dsp_rows(spark, root).select("ip", "src", "location", "request_id").collect()
+    assert sorted(tuple(r)[1:] for r in got) == sorted(tuple(r) for r in capped)
+    assert sorted(r["pos"] for r in got) == list(range(1, len(got) + 1))
+    by_pos = [r["ip"] for r in sorted(got, key=lambda r: r["pos"])]
+    assert by_pos == sorted(by_pos)
