@@ -172,7 +172,7 @@ def test_sort_by_ip_numbers_the_capped_rows_in_ip_order(spark, folder):
     root = str(data_dir() / folder)
     got = S.sort_by_ip(spark, root).collect()
     capped = S.capped_dsp_rows(spark, root).select("ip", "src", "location", "request_id").collect()
-    assert sorted(tuple(r)[1:] for r in got) == sorted(tuple(r) for r in capped)
+    assert sorted((tuple(r)[1:] for r in got), key=repr) == sorted((tuple(r) for r in capped), key=repr)
     assert sorted(r["pos"] for r in got) == list(range(1, len(got) + 1))
     by_pos = [r["ip"] for r in sorted(got, key=lambda r: r["pos"])]
     assert by_pos == sorted(by_pos)
