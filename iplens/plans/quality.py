@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from iplens.functions.ipv4 import ipv4_to_long
 from iplens.plans import locations as loc
 from iplens.plans.coverage import ip_view_counts
-from iplens.plans.standard import CAP, MONTH, YEAR, _location_rows, _month_views, table
+from iplens.operators.ranges import RangeIndex
+from iplens.plans.standard import CAP, MONTH, YEAR, _location_rows, _month_views, _ranges, table
+from iplens.sources.logs import select_month
 
 
 def location_table_reach(views: DataFrame, location_table: DataFrame, ip: str = "ip") -> DataFrame:
@@ -75,3 +77,28 @@ def location_table_reach_report(spark: SparkSession, root: str, year: int = YEAR
 def late_page_views_by_dir(spark: SparkSession, root: str) -> DataFrame:
     """Late-arriving page views per daily directory, over the whole log."""
     return lateness_by_dir(table(spark, root, "page_views"))
+
+
+def unknown_ad_ips_by_source(valid: DataFrame, ranges: DataFrame | RangeIndex) -> DataFrame:
+    """Per exchange, valid ad rows and distinct IP strings that no range covers.
+
+    Returns ``src, rows, unknown_rows, unknown_ips``; a null exchange is its
+    own group.  Rows are reduced to one per ``(src, ip)`` before the range
+    test, so a busy IP is tested once per exchange.
+    """
+    index = ranges if isinstance(ranges, RangeIndex) else RangeIndex.build(ranges)
+    per_ip = valid.groupBy("src", "ip", "ip_long").agg(F.count(F.lit(1)).alias("n"))
+    flagged = index.flag(per_ip, "ip_long")
+    unknown = ~F.col("covered")
+    return flagged.groupBy("src").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_rows"),
+        F.count_distinct(F.when(unknown, F.col("ip"))).alias("unknown_ips"),
+    )
+
+
+def unknown_ad_ips_by_source_report(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
+    """Unknown ad traffic of the month per exchange, from the valid distinct ad rows."""
+    rows = select_month(table(spark, root, "dsp_log"), year, month)
+    valid = loc.valid_ad_rows(rows.select("ip", "src", "location", "request_id").distinct())
+    return unknown_ad_ips_by_source(valid, _ranges(spark, root))

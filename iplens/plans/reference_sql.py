@@ -488,3 +488,11 @@ SELECT log_dir, count(*)::BIGINT AS rows, count(view_time)::BIGINT AS timed_rows
        CASE WHEN any_value(dir_date) IS NOT NULL THEN coalesce(max(late) FILTER (WHERE late > 0), 0) END::INTEGER
          AS max_late_days
 FROM l GROUP BY log_dir"""
+
+UNKNOWN_AD_IPS_BY_SOURCE_SQL = f"""
+WITH {_RANGE_LINES}, {_ad_rows(_MONTH_ADS)},
+f AS (SELECT v.src, v.ip, EXISTS (SELECT 1 FROM ranges r WHERE v.ip_long BETWEEN r.ip_from AND r.ip_to) AS covered
+      FROM valid v)
+SELECT src, count(*)::BIGINT AS rows, count(*) FILTER (WHERE NOT covered)::BIGINT AS unknown_rows,
+       count(DISTINCT ip) FILTER (WHERE NOT covered)::BIGINT AS unknown_ips
+FROM f GROUP BY src"""

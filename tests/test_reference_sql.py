@@ -82,6 +82,7 @@ CASES = {
     "union_location_classes": (B.union_location_classes, R.LOCATION_CLASSES_SQL),
     "location_table_reach": (Q.location_table_reach_report, R.LOCATION_TABLE_REACH_SQL),
     "late_page_views_by_dir": (Q.late_page_views_by_dir, R.LATE_ROWS_BY_DIR_SQL),
+    "unknown_ad_ips_by_source": (Q.unknown_ad_ips_by_source_report, R.UNKNOWN_AD_IPS_BY_SOURCE_SQL),
 }
 
 
