@@ -31,19 +31,6 @@ def count_non_null_by_key(df: DataFrame, key: str, name: str = "count") -> DataF
     )
 
 
-def keys_with_count(counts: DataFrame, name: str = "n", *, above: int | None = None, equal: int | None = None,
-                    at_most: int | None = None) -> DataFrame:
-    """Keep rows of a count table by their count."""
-    cond = F.lit(True)
-    if above is not None:
-        cond = cond & (F.col(name) > above)
-    if equal is not None:
-        cond = cond & (F.col(name) == equal)
-    if at_most is not None:
-        cond = cond & (F.col(name) <= at_most)
-    return counts.where(cond)
-
-
 def attach_key_count(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
     """Add to every row the number of rows sharing its key.
 
