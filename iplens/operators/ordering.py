@@ -28,6 +28,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     ``order`` must be a total order for the result to be unique.
     """
     kept = df.orderBy(*order).limit(k)
+    # Numbering runs over the k kept rows only.
     return kept.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
@@ -56,6 +57,7 @@ def dense_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") ->
     pinned = pin(sorted_rows, "positions")
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition, so the running offset is over a handful of rows.
     offsets = sizes.select(
         "_part",
         F.coalesce(

@@ -267,6 +267,7 @@ def nearest_ranges(
         .groupBy("_b")
         .agg(F.max("_max_end").alias("_max_end"), F.min("_min_start").alias("_min_start"))
     )
+    # per_bucket has at most 2**(32 - shift) + 2 rows, whatever the data size.
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # A suffix minimum written as a prefix over the reversed order: Spark evaluates
     # "following" frames row by row, a prefix frame incrementally.
