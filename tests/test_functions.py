@@ -182,3 +182,53 @@ def test_cut_cell_counts_code_points(spark):
     assert _one(spark, long, lambda c: cut_cell(c, 100)) == "đ" * 97 + "..."
     assert _one(spark, "x" * 100, lambda c: cut_cell(c, 100)) == "x" * 100
     assert _one(spark, None, lambda c: cut_cell(c, 100)) is None
+
+
+def _py_split(s: str, delim: str) -> list[str]:
+    if s == "":
+        return [""]
+    parts = s.split(delim)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _py_lenient(ip: str):
+    parts = _py_split(ip, ".")
+    if not parts or any(p == "" or not all(c in "0123456789" for c in p) or int(p) > 2147483647 for p in parts):
+        return None
+    r = 0
+    for i, p in enumerate(parts, start=1):
+        r = int(r + int(p) * 256.0 ** (4 - i))
+    return r
+
+
+def _py_strict(ip: str):
+    parts = _py_split(ip, ".")
+    if len(parts) != 4 or any(not (1 <= len(p) <= 3) or not all(c in "0123456789" for c in p) for p in parts):
+        return None
+    vals = [int(p) for p in parts]
+    return None if max(vals) > 255 else vals[0] * 16777216 + vals[1] * 65536 + vals[2] * 256 + vals[3]
+
+
+def test_encoders_and_split_match_plain_python_on_random_strings(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["0", "1", "2", "5", "9", "25", "255", "256", "007", ".", ".", ".", " ", "+", "-", "١", "x", ","]
+    samples = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)}
+    samples |= {f"{rng.randint(0, 300)}.{rng.randint(0, 300)}.{rng.randint(0, 300)}.{rng.randint(0, 300)}" for _ in range(500)}
+    rows = sorted(samples)
+    df = spark.createDataFrame([(s,) for s in rows], "v string").select(
+        "v",
+        ipv4_to_long("v").alias("lenient"),
+        ipv4_to_long_strict("v").alias("strict"),
+        split_keep_inner("v", ".").alias("dots"),
+        split_keep_inner("v", ",").alias("commas"),
+    )
+    for r in df.collect():
+        s = r["v"]
+        assert r["lenient"] == _py_lenient(s), s
+        assert r["strict"] == _py_strict(s), s
+        assert r["dots"] == _py_split(s, "."), s
+        assert r["commas"] == _py_split(s, ","), s
