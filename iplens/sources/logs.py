@@ -44,7 +44,10 @@ def scan_month(
 ) -> DataFrame:
     """One month of a log table whose rows name their daily directory.
 
-    With ``require_rows`` an empty month raises :class:`EmptyMonthError`; the
+    The month rule is an equality-or-prefix filter on ``dir_col``: Parquet
+    skips row groups whose statistics exclude it, and a table partitioned by
+    ``dir_col`` (``.../log_dir=2018_07_01/``) skips whole partitions.  With
+    ``require_rows`` an empty month raises :class:`EmptyMonthError`; the
     check reads only the directory column and stops at the first row found.
     """
     rows = select_month(spark.read.parquet(path), year, month, dir_col)
