@@ -66,3 +66,34 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_location_job_reads_the_ad_log_once(spark):
     plan = S.ip_location_table(spark, _root())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("dsp_log.parquet") == 1
+
+
+def test_a_hot_ip_holding_a_third_of_the_rows(spark):
+    from iplens.operators.locations import rows_within_cap
+    from iplens.sources.ranges import split_range_lines
+
+    # Made-up rows: one gateway IP carries a third of all views and ad rows.
+    n = 30000
+    views = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(16909060)).otherwise(F.col("id") * 7919 % 50000000).alias("ip")
+    )
+    lines = spark.createDataFrame([("16909000,16909100",), ("0,1000000",)], "value string")
+    ranges = split_range_lines(lines)[0].select("ip_from", "ip_to")
+    got = C.coverage_summary(views, ranges).first()
+    ips = [16909060 if i % 3 == 0 else i * 7919 % 50000000 for i in range(n)]
+    covered = sum(1 for ip in ips if 16909000 <= ip <= 16909100 or 0 <= ip <= 1000000)
+    unknown = len({ip for ip in ips if not (16909000 <= ip <= 16909100 or 0 <= ip <= 1000000)})
+    assert (got["total_rows"], got["covered_rows"], got["unknown_ips"]) == (n, covered, unknown)
+
+    ads = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("1.2.3.4")).otherwise(F.concat(F.lit("8.8."), (F.col("id") % 200).cast("string"), F.lit(".1"))).alias("ip"),
+        F.concat(F.lit("City"), (F.col("id") % 7).cast("string"), F.lit(",Region,VN")).alias("location"),
+        F.col("id").cast("string").alias("request_id"),
+    )
+    valid = L.valid_distinct_rows(ads)
+    table = L.ip_location_table(valid)
+    assert table.where("ip = '1.2.3.4'").count() == 0
+    capped = rows_within_cap(valid, 2)
+    assert capped.where("ip = '1.2.3.4'").count() == 0
+    per_ip = valid.groupBy("ip").count().where("count <= 2").agg(F.sum("count")).first()[0] or 0
+    assert capped.count() == per_ip
