@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iplens.operators.scan import DEFAULT_SHIFT, Running, bucket_of, running_aggregates
@@ -46,7 +46,6 @@ class RangeIndex:
     shift: int
     n_pieces: int
     broadcast: bool
-    n_ranges: int = 0
 
     @classmethod
     def build(
@@ -80,7 +79,7 @@ class RangeIndex:
                 break
         n_pieces = stats[f"p{chosen}"]
         pieces = usable.withColumn("_bucket", F.explode(F.sequence(bucket_of(lo, chosen), bucket_of(hi, chosen))))
-        return cls(pieces, lo, hi, chosen, n_pieces, n_pieces <= max_broadcast_rows, n)
+        return cls(pieces, lo, hi, chosen, n_pieces, n_pieces <= max_broadcast_rows)
 
     def _side(self) -> DataFrame:
         # Beyond the counted limit, say so explicitly: the planner's size estimate of an
@@ -222,65 +221,45 @@ def nearest_ranges(
     lo: str = "ip_from",
     hi: str = "ip_to",
     shift: int = DEFAULT_SHIFT,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    n_ranges: int | None = None,
 ) -> DataFrame:
     """For each distinct point, the greatest range end below it and the
     smallest range start above it (both strict), null where none exists.
 
     Returns ``point, below_to, above_from``.  ``points`` should hold distinct
-    points.  The answer is the better of two candidates:
-
-    * within the point's own address bucket, found by joining the point with
-      the range bounds of that bucket;
-    * from the buckets before (or after) it, read from a table with one row
-      per bucket holding the running maximum end (minimum start), computed
-      over at most ``2**(32 - shift) + 2`` bucket rows.
-
-    Points are joined, never sorted or windowed, so they keep whatever
-    partitioning they came with.  The bound tables are broadcast when the
-    number of usable ranges (``n_ranges``, counted if not given) allows it.
+    points.
+
+    Points, distinct range ends and distinct range starts go into one event
+    table.  An ascending running maximum of the ends, with a point placed
+    before an end at the same position, gives ``below_to``; a descending
+    running minimum of the starts, with a point placed before a start at the
+    same position, gives ``above_from``.  Both scans are bucketed (see
+    :mod:`iplens.operators.scan`), so an address bucket holds at most
+    ``3 * 2**shift`` events and no step pairs points with ranges.
     """
     usable = usable_ranges(ranges, lo, hi)
-    n = usable.count() if n_ranges is None else n_ranges
-    ends = usable.select(bucket_of(hi, shift).alias("_b"), F.col(hi).alias("_end"))
-    starts = usable.select(bucket_of(lo, shift).alias("_b"), F.col(lo).alias("_start"))
-    if n <= max_broadcast_rows:
-        ends, starts = F.broadcast(ends), F.broadcast(starts)
-    else:
-        ends, starts = ends.hint("merge"), starts.hint("merge")
-
-    pts = points.select(F.col(point)).where(F.col(point).isNotNull()).withColumn("_b", bucket_of(point, shift))
-    below_here = pts.join(ends, (pts["_b"] == ends["_b"]) & (ends["_end"] < pts[point]), "left").groupBy(
-        point, pts["_b"]
-    ).agg(F.max("_end").alias("_below_here"))
-    near = below_here.join(starts, (below_here["_b"] == starts["_b"]) & (starts["_start"] > below_here[point]),
-                           "left").groupBy(point, below_here["_b"].alias("_b"), "_below_here").agg(
-        F.min("_start").alias("_above_here"))
-
-    per_bucket = (
-        ends.groupBy("_b").agg(F.max("_end").alias("_max_end"), F.lit(None).cast("bigint").alias("_min_start"))
-        .unionByName(starts.groupBy("_b").agg(F.lit(None).cast("bigint").alias("_max_end"),
-                                              F.min("_start").alias("_min_start")))
-        .unionByName(pts.select("_b").distinct().select("_b", F.lit(None).cast("bigint").alias("_max_end"),
-                                                        F.lit(None).cast("bigint").alias("_min_start")))
-        .groupBy("_b")
-        .agg(F.max("_max_end").alias("_max_end"), F.min("_min_start").alias("_min_start"))
+    # rank orders events at one position: the point first, so equal bounds do not count.
+    events = (
+        points.select(F.col(point).alias("_pos"), F.lit(0).alias("_rank"))
+        .where(F.col("_pos").isNotNull())
+        .unionByName(usable.select(F.col(hi).alias("_pos"), F.lit(1).alias("_rank")).distinct())
+        .unionByName(usable.select(F.col(lo).alias("_pos"), F.lit(2).alias("_rank")).distinct())
     )
-    # per_bucket has at most 2**(32 - shift) + 2 rows, whatever the data size.
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # A suffix minimum written as a prefix over the reversed order: Spark evaluates
-    # "following" frames row by row, a prefix frame incrementally.
-    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_bucket.select(
-        "_b", F.max("_max_end").over(earlier).alias("_below_before"), F.min("_min_start").over(later).alias("_above_after")
+    below = running_aggregates(
+        events,
+        "_pos",
+        [F.col("_pos").asc(), F.col("_rank").asc()],
+        [Running("below_to", "max", F.when(F.col("_rank") == 1, F.col("_pos")))],
+        shift,
     )
-    joined = near.join(F.broadcast(carries), "_b", "left")
-    return joined.select(
-        point,
-        F.greatest("_below_here", "_below_before").alias("below_to"),
-        F.least("_above_here", "_above_after").alias("above_from"),
+    both = running_aggregates(
+        below,
+        "_pos",
+        [F.col("_pos").desc(), F.col("_rank").asc()],
+        [Running("above_from", "min", F.when(F.col("_rank") == 2, F.col("_pos")))],
+        shift,
+        descending=True,
     )
+    return both.where(F.col("_rank") == 0).select(F.col("_pos").alias(point), "below_to", "above_from")
 
 
 def overlapping_pairs(ranges: DataFrame, lo: str = "ip_from", hi: str = "ip_to") -> DataFrame:

@@ -153,6 +153,23 @@ def test_nearest_ranges_match_brute_force(spark, seed):
         assert got[p] == (below, above), p
 
 
+@pytest.mark.parametrize("shift", [4, 16])
+def test_nearest_ranges_with_points_on_bounds(spark, shift):
+    # Repeated and reversed ranges, points exactly on starts and ends, and
+    # points far from every range, so carries cross many buckets.
+    ranges = [(100, 200), (100, 200), (150, 400), (500, 499), (1000, 1000), (70000, 70010)]
+    usable = [(a, b) for a, b in ranges if a <= b]
+    points = sorted({x for a, b in ranges for x in (a - 1, a, a + 1, b - 1, b, b + 1)} | {0, 5000, 1 << 20})
+    rdf = spark.createDataFrame(ranges, "ip_from bigint, ip_to bigint")
+    rows = nearest_ranges(_ips(spark, points), "ip", rdf, shift=shift).collect()
+    assert len(rows) == len(points)
+    got = {r["ip"]: (r["below_to"], r["above_from"]) for r in rows}
+    for p in points:
+        below = max((b for _, b in usable if b < p), default=None)
+        above = min((a for a, _ in usable if a > p), default=None)
+        assert got[p] == (below, above), p
+
+
 def test_overlapping_pairs_match_brute_force(spark):
     rng = random.Random(7)
     ranges = _random_ranges(rng, 80, 1 << 20) + [(1, 5), (1, 5), (5, 9), (10, 12), (13, 14)]
