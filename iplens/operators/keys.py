@@ -36,7 +36,9 @@ def attach_key_count(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame
 
     Written as an aggregate joined back on the key rather than a window, so
     a hot key is counted with partial aggregation; the join then streams
-    that key's rows against a single count row.
+    that key's rows against a single count row.  It is an inner join, so
+    with adaptive execution on, Spark splits a partition swollen by a hot
+    key across several tasks, each reading the one count row.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return df.join(counts, key, "inner")
