@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from conftest import data_dir
+from iplens.operators.ranges import nearest_ranges
 from iplens.plans import blocks as B
 from iplens.plans import standard as S
 
@@ -64,3 +66,15 @@ def test_coverage_counts_partially_before_the_shuffle(spark):
 def test_location_reports_shuffle_three_columns_when_copies_share_a_key(spark):
     plan = _plan(S.ip_location_table(spark, str(data_dir() / "sf0.001")))
     assert "ReadSchema: struct<ip:string,location:string,log_dir:string,request_id:string>" in plan
+
+
+def test_nearest_ranges_scan_buckets_without_pairing_points_and_ranges(spark):
+    points = spark.createDataFrame([(5,), (150,), (70000,)], "ip bigint")
+    ranges = spark.createDataFrame([(100, 200), (300, 400)], "ip_from bigint, ip_to bigint")
+    plan = _plan(nearest_ranges(points, "ip", ranges))
+    # the only joins attach the per-bucket carry tables, one for each running scan
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    # the event windows are partitioned by the address bucket; only the carry windows run unpartitioned
+    assert len(re.findall(r"windowspecdefinition\(_scan_bucket#\d+L, _pos#", plan)) == 2
+    assert len(re.findall(r"windowspecdefinition\(_scan_bucket#\d+L (ASC|DESC)", plan)) == 2
