@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_STATES = 200_000
-KEPT_PAIRS = 500_000
-KEPT_PARTS = 500_000
+KEPT_STATES = 60_000
+KEPT_PAIRS = 250_000
+KEPT_PARTS = 400_000
+ROWS_AT_ONCE = 500
 DECODED_AT_ONCE = 65_536
 
 
@@ -169,13 +170,20 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-@lru_cache(maxsize=2)
-def _parts(data: bytes) -> tuple[Parts, list[bytes]]:
-    transducer = Transducer(parse_ranks(data))
-    tokens = [b""] * (max(transducer.tokens) + 1)
-    for rank, token in transducer.tokens.items():
-        tokens[rank] = token
-    return Parts(transducer), tokens
+@lru_cache(maxsize=1)
+def _encoder(data: bytes) -> Parts:
+    return Parts(Transducer(parse_ranks(data)))
+
+
+@lru_cache(maxsize=1)
+def _tokens(data: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(data).items()}
+
+
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, as their tokens take more room than their texts."""
+    for batch in batches:
+        yield from (batch.slice(n, ROWS_AT_ONCE) for n in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
 def decoded(tokens: Iterable[bytes]) -> Iterator[str]:
@@ -202,9 +210,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, _ = _parts(ranks.value)
+        parts = _encoder(ranks.value)
         find = regex.compile(pattern).findall
-        for batch in batches:
+        for batch in _in_slices(batches):
             ids = [
                 np.fromiter(chain.from_iterable(map(parts.__getitem__, find(text.as_py() or ""))), np.int32)
                 for text in batch.column("text")
@@ -220,8 +228,8 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tokens = _parts(ranks.value)
-        for batch in batches:
+        tokens = _tokens(ranks.value)
+        for batch in _in_slices(batches):
             texts = []
             for row in batch.column("ids"):
                 ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
