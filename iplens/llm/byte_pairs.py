@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_STATES = 60_000
-KEPT_PAIRS = 250_000
 KEPT_PARTS = 400_000
 ROWS_AT_ONCE = 500
 DECODED_AT_ONCE = 65_536
@@ -51,8 +49,9 @@ class State:
 class Transducer:
     """Encodes one part of a text after another, a byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], kept: int = KEPT_PARTS) -> None:
         self.ranks = ranks
+        self.kept_states, self.kept_pairs = kept * 3 // 20, kept * 5 // 8
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves: dict[int, tuple[int, int] | None] = {}
@@ -127,7 +126,7 @@ class Transducer:
             following = self.states.get(key) or State(
                 *key, [(t, mask >> settled) for t, mask in ends[settled:]], [n - settled for n in alive]
             )
-        if len(self.states) < KEPT_STATES:
+        if len(self.states) < self.kept_states:
             self.states[key] = following
             state.steps[byte] = out, following
         return out, following
@@ -143,7 +142,7 @@ class Transducer:
     def encode(self, part: bytes) -> tuple[int, ...]:
         if part in self.ranks:
             return (self.ranks[part],)
-        if len(self.apart) > KEPT_PAIRS:
+        if len(self.apart) > self.kept_pairs:
             self.apart.clear()
         state, out = self.start, []
         for byte in part:
@@ -156,12 +155,12 @@ class Transducer:
 class Parts(dict):
     """Encodings of parts seen before, up to a fixed number."""
 
-    def __init__(self, transducer: Transducer) -> None:
-        self.transducer = transducer
+    def __init__(self, transducer: Transducer, kept: int = KEPT_PARTS) -> None:
+        self.transducer, self.kept = transducer, kept
 
     def __missing__(self, part: str) -> tuple[int, ...]:
         tokens = self.transducer.encode(part.encode())
-        if len(self) < KEPT_PARTS and len(part) < 40:
+        if len(self) < self.kept and len(part) < 40:
             self[part] = tokens
         return tokens
 
@@ -171,8 +170,8 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(data: bytes) -> Parts:
-    return Parts(Transducer(parse_ranks(data)))
+def _encoder(data: bytes, kept: int) -> Parts:
+    return Parts(Transducer(parse_ranks(data), kept), kept)
 
 
 @lru_cache(maxsize=1)
@@ -204,13 +203,16 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``ids``, the tokens of the whole text, in place of ``text``; none for a null text."""
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, kept: int = KEPT_PARTS) -> DataFrame:
+    """``docs`` with ``ids``, the tokens of the whole text, in place of ``text``; none for a null text.
+
+    A Python worker remembers ``kept`` encoded parts: fewer take less memory and more time.
+    """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _encoder(ranks.value)
+        parts = _encoder(ranks.value, kept)
         find = regex.compile(pattern).findall
         for batch in _in_slices(batches):
             ids = [
