@@ -21,6 +21,9 @@ from iplens.llm.repeated_passages import cut_repeated_passages
 from iplens.llm.reports import LEAST_QUALITY, RANKS_FILE
 from iplens.llm.tables import saved
 
+# The workers also serve the other stages, so the encoder remembers less than it would alone.
+KEPT_PARTS = 100_000
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -47,7 +50,7 @@ def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts; ``intact`` tells that decoding gives the text back."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     text = F.coalesce("text", F.lit(""))
-    encoded = encode_texts(docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("given")), ranks)
+    encoded = encode_texts(docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("given")), ranks, kept=KEPT_PARTS)
     return decode_tokens(encoded, ranks).select("doc_id", "ids", (F.sha2("text", 256) == F.col("given")).alias("intact"))
 
 

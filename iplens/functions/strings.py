@@ -46,8 +46,9 @@ def cut_cell(col: Column | str, width: int) -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width - 3), F.lit("..."))).otherwise(c)
 
 
-# One CSV field: a double-quoted run (quotes inside doubled) or anything up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted run (quotes inside doubled) or anything up to the next comma.
+# Nothing is ever given back once read (``++``), so long fields take no stack.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_field(col: Column | str, index: int) -> Column:
@@ -57,7 +58,8 @@ def csv_field(col: Column | str, index: int) -> Column:
     An empty field is the empty string; a missing field is null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    raw = F.get(F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1), index - 1)
+    # With a comma before the first field too, every field is a match of at least one character.
+    raw = F.get(F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_FIELD), 1), index - 1)
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(raw)

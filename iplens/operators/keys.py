@@ -31,23 +31,33 @@ def count_non_null_by_key(df: DataFrame, key: str, name: str = "count") -> DataF
     )
 
 
+def _hot_keys(df: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Counts of the keys that hold over a thousandth of all rows: at most a thousand, so they can be broadcast."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    return F.broadcast(counts.where(F.col(name) * 1000 > total))
+
+
 def attach_key_count(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
-    """Add to every row the number of rows sharing its key.
+    """Add to every row with a key the number of rows sharing it.
 
-    Written as an aggregate joined back on the key rather than a window, so
-    a hot key is counted with partial aggregation; the join then streams
-    that key's rows against a single count row.  It is an inner join, so
-    with adaptive execution on, Spark splits a partition swollen by a hot
-    key across several tasks, each reading the one count row.
+    Rows of very frequent keys get their count by broadcast and stay where they
+    are; all others meet their count in a shuffle.  So no task receives all rows
+    of a hot key.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, key, "inner")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(key).isNotNull())
+    hot = _hot_keys(df, counts, name)
+    rest = df.join(hot.select(key), key, "left_anti").join(counts, key)
+    return rest.unionByName(df.join(hot, key))
 
 
 def exclude_frequent_keys(df: DataFrame, key: str, cap: int, name: str = "n_rows") -> DataFrame:
-    """Rows whose key occurs at most ``cap`` times, each with its count."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) <= cap)
-    return df.join(counts, key, "inner")
+    """Rows whose key occurs at most ``cap`` times, each with its count.
+
+    Very frequent keys above the cap are dropped before the shuffle.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    hot = _hot_keys(df, counts.where(F.col(name) > cap), name)
+    return df.join(hot.select(key), key, "left_anti").join(counts.where(F.col(name) <= cap), key)
 
 
 def count_rows(df: DataFrame, **predicates) -> DataFrame:

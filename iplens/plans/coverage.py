@@ -97,7 +97,8 @@ def top_ips_by_views(rows: DataFrame, k: int = 20, ip: str = "ip") -> DataFrame:
     IPs included.
     """
     counts = ip_view_counts(rows, ip)
-    total = counts.select(F.sum("views")).scalar()
+    # Counted from the rows, so the total needs no second count by IP.
+    total = rows.select(F.count(F.lit(1))).scalar()
     best = top_k(counts.where(F.col(ip).isNotNull()), [F.col("views").desc(), F.col(ip).asc()], k)
     return best.select("rank", ip, "views", (F.col("views") / total).alias("share"))
 
@@ -172,7 +173,8 @@ def heavy_ips(rows: DataFrame, share: float = 0.01, ip: str = "ip") -> DataFrame
     IP and task), so every reported figure is within any error bound.
     """
     counts = ip_view_counts(rows, ip)
-    total = counts.select(F.sum("views")).scalar()
+    # Counted from the rows, so the total needs no second count by IP.
+    total = rows.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col(ip).isNotNull() & (F.col("views") >= F.lit(share) * total)).select(
         ip, F.col("views").alias("approx_views")
     )

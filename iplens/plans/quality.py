@@ -93,7 +93,7 @@ def unknown_ad_ips_by_source(valid: DataFrame, ranges: DataFrame | RangeIndex) -
     return flagged.groupBy("src").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_rows"),
-        F.count_distinct(F.when(unknown, F.col("ip"))).alias("unknown_ips"),
+        F.count_if(unknown).alias("unknown_ips"),
     )
 
 

@@ -24,8 +24,11 @@ from iplens.operators.lineage import work_folder
 
 __all__ = [
     "change_log_writer",
+    "newest_version",
+    "publish_version",
     "read_change_log",
     "read_latest",
+    "read_version",
     "run_until_drained",
     "start_change_log",
     "stream_files",
@@ -55,9 +58,14 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the standard table ``<root>/<name>.parquet`` (and later files of that name pattern)."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return stream_files(spark, root, schema, f"{name}*.parquet", max_files_per_trigger)
+    """Stream the standard table ``<root>/<name>.parquet``, a single file or a folder of part files.
+
+    The path is written as a pattern that only the table itself fits: a stream
+    takes a plain path for a folder, and a pattern for either.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    schema = spark.read.parquet(f"{base}.parquet").schema
+    return stream_files(spark, f"{base}[.]parquet", schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -86,6 +94,33 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest completely written version under ``path``, of those below ``before`` if given."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [int(status.getPath().getParent().getName().partition("=")[2]) for status in found]
+    return max((v for v in versions if before is None or v < before), default=None)
+
+
+def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest complete version of a published table; no rows before the first."""
+    version = newest_version(spark, path, before)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={version}")
+
+
+def publish_version(changed: DataFrame, rows: DataFrame, keys: Sequence[str], path: str, batch_id: int, schema: str) -> None:
+    """Write version ``batch_id``: the version before it with all rows of the ``changed`` keys replaced by ``rows``.
+
+    Other versions are never touched, so readers always find a complete table and
+    a replayed batch gives the same version again.
+    """
+    before = read_version(rows.sparkSession, path, schema, batch_id)
+    kept = before.join(changed.select(*keys).distinct(), list(keys), "left_anti")
+    kept.unionByName(rows).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
 def run_until_drained(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop.
 

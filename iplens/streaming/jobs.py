@@ -31,7 +31,14 @@ from iplens.functions.strings import split_keep_inner
 from iplens.operators.locations import CONFLICT_RULES, location_table, resolve_locations
 from iplens.operators.ranges import RangeIndex
 from iplens.streaming.state_functions import location_changes
-from iplens.streaming.common import change_log_writer, read_change_log, read_latest, start_change_log
+from iplens.streaming.common import (
+    change_log_writer,
+    publish_version,
+    read_change_log,
+    read_latest,
+    read_version,
+    start_change_log,
+)
 
 # --- coverage -----------------------------------------------------------------------------
 
@@ -159,8 +166,7 @@ def start_distinct_rows(rows: DataFrame, out: str, key: str = "request_id"):
     share the key but differ anywhere are both kept.  The file sink's log
     makes each batch's files appear exactly once across restarts.
     """
-    columns = rows.columns
-    hashed = rows.withColumn("_row_hash", F.xxhash64(*columns))
+    hashed = rows.withColumn("_row_hash", F.xxhash64(row_identity(rows)))
     deduped = hashed.dropDuplicates([key, "_row_hash"]).drop("_row_hash")
     return deduped.writeStream.outputMode("append").format("parquet").option("path", out)
 
@@ -193,15 +199,17 @@ def start_location_table(
     aggregate per IP keeps its row count and the smallest and largest
     ``(region, city)`` pair, which with ``cap <= 2`` describe all of an IP's
     rows that can reach the table.  Each batch writes the IPs it changed to
-    the change log ``out/ips``; with ``publish_table`` it also rewrites
-    ``out/table`` from the latest state of every IP, so IPs that became
-    noisy or conflicting disappear from it.  For a larger cap use
+    the change log ``out/ips``; with ``publish_table`` it also writes the next
+    version of ``out/table``, in which the rows of those IPs are replaced, so IPs
+    that became noisy or conflicting disappear.  :func:`read_location_table` reads
+    the newest version.  For a larger cap use
     :func:`start_location_changes`.
     """
     if cap > 2:
         raise ValueError("the aggregate state describes at most two rows per IP; use start_location_changes")
     columns = [c for c in valid.columns if c != "ip_long"]
-    hashed = valid.select(*columns).withColumn("_row_hash", F.xxhash64(*columns))
+    rows = valid.select(*columns)
+    hashed = rows.withColumn("_row_hash", F.xxhash64(row_identity(rows)))
     distinct = hashed.dropDuplicates([key, "_row_hash"])
     parts = location_parts("location")
     per_ip = (
@@ -213,21 +221,28 @@ def start_location_table(
     )
     ips_path, table_path = f"{out}/ips", f"{out}/table"
     start_change_log(spark, ips_path, per_ip.schema)
-    if publish_table:
-        spark.createDataFrame([], _TABLE).write.mode("overwrite").parquet(table_path)
     write_ips = change_log_writer(ips_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_ips(batch, batch_id)
         if publish_table:
-            location_table_from_state(batch.sparkSession, out, cap).write.mode("overwrite").parquet(table_path)
+            publish_version(batch, _table_of(batch, cap), ["ip"], table_path, batch_id, _TABLE)
 
     return per_ip.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def location_table_from_state(spark: SparkSession, out: str, cap: int = 2, conflict: str = "any_repeat") -> DataFrame:
     """The location table implied by the latest per-IP state: ``ip, city_name, region_name``."""
-    state = read_latest(spark, f"{out}/ips", ["ip"], ["n", "lo", "hi"])
+    return _table_of(read_latest(spark, f"{out}/ips", ["ip"], ["n", "lo", "hi"]), cap, conflict)
+
+
+def read_location_table(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published location table: ``ip, city_name, region_name``."""
+    return read_version(spark, f"{out}/table", _TABLE)
+
+
+def _table_of(state: DataFrame, cap: int, conflict: str = "any_repeat") -> DataFrame:
+    """Location rows of the IPs in ``state``; an IP's rows depend on its own state only."""
     entries = state.where(F.col("n") <= cap).select(
         "ip", F.explode(F.when(F.col("n") == 1, F.array("lo")).otherwise(F.array("lo", "hi"))).alias("loc")
     )
@@ -247,7 +262,7 @@ def start_location_changes(
 
     Every batch appends its key-level changes to ``out/changes``
     (``old_city`` null for an added key, ``new_city`` null for a removed
-    one) and, with ``publish_table``, rewrites ``out/table`` from them.
+    one) and, with ``publish_table``, writes the next version of ``out/table``.
     Each IP's state holds its distinct rows up to ``cap`` and collapses to a
     "noisy" flag beyond it, so state stays bounded per IP for any cap.
     """
@@ -267,7 +282,8 @@ def start_location_changes(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id)
         if publish_table:
-            table_from_changes(batch.sparkSession, out).write.mode("overwrite").parquet(table_path)
+            added = batch.where(F.col("new_city").isNotNull()).select("ip", F.col("new_city").alias("city_name"), "region_name")
+            publish_version(batch, added, ["ip", "region_name"], table_path, batch_id, _TABLE)
 
     return (
         keyed.groupBy("ip")

@@ -79,7 +79,7 @@ def streaming_ip_location_table(spark: SparkSession, root: str, year: int = YEAR
     work = work_folder(spark, "locations")
     rows = valid_ad_rows(select_month(stream_table(spark, root, "dsp_log"), year, month))
     run_until_drained(jobs.start_location_table(spark, rows, f"{work}/out", cap), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out/table")
+    return jobs.read_location_table(spark, f"{work}/out")
 
 
 def streaming_location_changes(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH,

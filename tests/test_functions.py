@@ -232,3 +232,22 @@ def test_encoders_and_split_match_plain_python_on_random_strings(spark):
         assert r["strict"] == _py_strict(s), s
         assert r["dots"] == _py_split(s, "."), s
         assert r["commas"] == _py_split(s, ","), s
+
+
+def test_csv_field_reads_long_quoted_fields_as_the_csv_module_does(spark):
+    import csv
+    import io
+    import random
+
+    from iplens.functions.strings import csv_field
+
+    pick = random.Random(4)
+    rows = [["a", "x" * 100_000, "b"], ["a", '"' * 50_000, "b"]]
+    rows += [["".join(pick.choices('ab", ', k=pick.randrange(6))) for _ in range(3)] for _ in range(200)]
+    lines = []
+    for row in rows:
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(row)
+        lines.append((out.getvalue(),))
+    df = spark.createDataFrame(lines, "line string").select(*[csv_field("line", n).alias(f"f{n}") for n in (1, 2, 3)])
+    assert [list(r) for r in df.collect()] == rows

@@ -90,13 +90,13 @@ def _location_restart(spark, scratch, start):
 
 def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch):
     out, want = _location_restart(spark, scratch, jobs.start_location_table)
-    assert normalised(spark_rows(spark.read.parquet(f"{out}/table"))) == want
+    assert normalised(spark_rows(jobs.read_location_table(spark, out))) == want
     assert normalised(spark_rows(jobs.location_table_from_state(spark, out))) == want
 
 
 def test_location_change_feed_survives_restart_and_ends_at_batch_table(spark, scratch):
     out, want = _location_restart(spark, scratch, jobs.start_location_changes)
-    assert normalised(spark_rows(spark.read.parquet(f"{out}/table"))) == want
+    assert normalised(spark_rows(jobs.read_location_table(spark, out))) == want
     assert normalised(spark_rows(jobs.table_from_changes(spark, out))) == want
     changes = jobs.read_location_changes(spark, out)
     assert changes.where("old_city IS NULL AND new_city IS NULL").count() == 0
@@ -147,3 +147,28 @@ def test_dedup_stream_writes_each_row_once_across_restarts(spark, scratch):
     run()
     got = spark.read.schema(schema).parquet(out)
     assert normalised(spark_rows(got)) == normalised(spark_rows(loc.distinct_rows(spark.read.parquet(f"{root}/dsp_log.parquet"))))
+
+
+def test_folder_table_restart_and_rows_that_differ_in_which_column_is_null(spark, scratch):
+    from iplens.streaming.common import run_until_drained, stream_table
+
+    root = f"{scratch}/tables"
+    rows = [("r1", None, "x"), ("r1", "x", None), ("r2", "a", "b"), ("r2", "a", "b")]
+    spark.createDataFrame(rows, "request_id string, a string, b string").repartition(3).write.parquet(f"{root}/log.parquet")
+    spark.createDataFrame([("other", "", "")], "request_id string, a string, b string").write.parquet(f"{root}/log_old.parquet")
+    run_until_drained(jobs.start_distinct_rows(stream_table(spark, root, "log"), f"{scratch}/out"), f"{scratch}/state")
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == sorted(
+        map(str, spark.createDataFrame(rows[:3], "request_id string, a string, b string").collect())
+    )
+
+
+def test_location_table_survives_a_restart_without_new_files(spark, scratch):
+    from iplens.streaming.common import run_until_drained, stream_table
+
+    ads = [("1.2.3.4", "Hue,Hue,VN", "r1"), ("1.2.3.5", "Vinh,Nghe An,VN", "r2")]
+    spark.createDataFrame(ads, "ip string, location string, request_id string").write.parquet(f"{scratch}/ads.parquet")
+    for _ in range(2):
+        run_until_drained(
+            jobs.start_location_table(spark, stream_table(spark, scratch, "ads"), f"{scratch}/out"), f"{scratch}/state"
+        )
+        assert jobs.read_location_table(spark, f"{scratch}/out").count() == 2
