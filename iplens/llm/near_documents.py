@@ -133,6 +133,25 @@ def _links_in_blocks(similarity: float):
     return run
 
 
+def rows_with_classes(rows: DataFrame, variants: DataFrame, found: DataFrame) -> DataFrame:
+    """Each of ``rows (id, variant)`` with ``class``, the smallest id that links reach, and ``n_links``, copies included.
+
+    ``variants`` has ``variant``, ``first`` (its smallest id), ``copies`` and ``node``; ``found`` has link counts and
+    a spanning forest of the links, ``(node, links, near)``.  All three should be saved tables.
+    """
+    classes = connected_components(found.select("node", "near"))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    named = variants.select("variant", "first", "copies", "node").join(links, "node", "left").join(classes, "node", "left")
+    named = saved(named.withColumn("component", F.coalesce("component", "node")), "classes")
+    first = named.groupBy("component").agg(F.min("first").alias("class"))
+    facts = saved(
+        named.join(first, "component")
+        .select("variant", "class", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links")),
+        "variant-facts",
+    )
+    return join_with_hot_keys(rows.select("id", "variant"), facts, ["variant"], "copies")
+
+
 def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, recall: float = 0.999) -> DataFrame:
     """Link documents (``doc_id``, ``text``) whose n-gram sets have at least this Jaccard similarity.
 
@@ -174,19 +193,7 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, re
         .applyInPandas(_links_in_blocks(similarity), "node long, links long, near long"),
         "links",
     )
-    classes = connected_components(found.select("node", "near"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = variants.select("variant", "first", "copies", "node").join(links, "node", "left").join(classes, "node", "left")
-    named = saved(named.withColumn("component", F.coalesce("component", "node")), "classes")
-    first = named.groupBy("component").agg(F.min("first").alias("class"))
-    facts = saved(
-        named.join(first, "component")
-        .select("variant", "class", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
-        "variant-facts",
-    )
-    return join_with_hot_keys(signed.select("id", "variant"), facts, ["variant"], "copies").select(
-        given_id("id").alias("doc_id"), given_id("class").alias("class_id"), "n_links", "variant"
-    )
+    return rows_with_classes(signed, variants, found).select(given_id("id").alias("doc_id"), given_id("class").alias("class_id"), "n_links", "variant")
 
 
 def one_of_each_class(docs: DataFrame, **options) -> DataFrame:

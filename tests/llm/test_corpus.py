@@ -164,16 +164,17 @@ def test_tokens_equal_the_tiktoken_library(docs, empty):
 
 def test_vectors_match_brute_force(spark):
     random_state = np.random.default_rng(6)
-    base = random_state.normal(size=(300, 32))
-    rows = np.vstack([base, base[:40] + 0.15 * random_state.normal(size=(40, 32)), base[:5]])
+    base = random_state.normal(size=(3000, 32))
+    rows = np.vstack([base, base[:400] + 0.15 * random_state.normal(size=(400, 32)), base[:50], np.repeat(base[:1], 200, axis=0)])
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     want = (units @ units.T >= 0.95).sum(axis=1) - 1
     table = [(n, [float(x) for x in row]) for n, row in enumerate(rows)]
-    table += [(900, None), (901, []), (902, [0.0] * 32), (903, [float("nan")] * 32), (904, [None] * 32), (905, [1.0, 2.0])]
+    table += [table[7], (9000, None), (9001, []), (9002, [0.0] * 32), (9003, [float("nan")] * 32), (9004, [None] * 32), (9005, [1.0, 2.0])]
     got = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()}
     found = np.array([got[n]["n_links"] for n in range(len(rows))])
-    assert (found <= want).all() and found.sum() >= 0.99 * want.sum() and want.sum() > 40
-    assert all(got[n]["kept"] and got[n]["n_links"] == 0 for n in range(900, 906))
+    assert (found <= want).all() and found.sum() >= 0.99 * want.sum() and want.sum() > 40_000
+    assert (found == want).mean() >= 0.99
+    assert all(got[n]["kept"] and got[n]["n_links"] == 0 for n in range(9000, 9006))
 
 
 def test_page_text_and_shared_lines(spark):
