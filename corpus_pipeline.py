@@ -51,7 +51,8 @@ def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     text = F.coalesce("text", F.lit(""))
     encoded = encode_texts(docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("given")), ranks, kept=KEPT_PARTS)
-    return decode_tokens(encoded, ranks).select("doc_id", "ids", (F.sha2("text", 256) == F.col("given")).alias("intact"))
+    # Written in between, so an executor never runs the workers of both steps at once.
+    return decode_tokens(saved(encoded, "token-ids"), ranks).select("doc_id", "ids", (F.sha2("text", 256) == F.col("given")).alias("intact"))
 
 
 STAGES = [

@@ -212,6 +212,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker may still hold memory from earlier jobs.
+        pa.default_memory_pool().release_unused()
         parts = _encoder(ranks.value, kept)
         find = regex.compile(pattern).findall
         for batch in _in_slices(batches):
