@@ -70,6 +70,14 @@ def read_location_csv(spark, path: str) -> DataFrame:
     )
 
 
+def write_daily_folders(df: DataFrame, path: str, dir_col: str = "log_dir") -> None:
+    """Write a log with one folder ``day=<name>`` per directory name, a large day as several files.
+
+    The files keep ``dir_col`` too, so every name reads back exactly as it was.
+    """
+    df.withColumn("day", F.col(dir_col)).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a quarantine or result table as Parquet."""
     df.write.mode(mode).parquet(path)
