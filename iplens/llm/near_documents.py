@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -61,29 +61,29 @@ def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 def _signatures(length: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, names, signatures = batch.column("id"), [], []
+            names, signatures = [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), length)
                 names.append(xxh3_128_digest(shingles.tobytes()))
                 signatures.append(band_hashes(shingles, bands, rows).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_pydict(
-                {"id": ids, "variant": pa.array(names, pa.binary()), "bands": pa.array(signatures, pa.list_(pa.int64()))}
+                {
+                    "id": batch.column("id"), "text_key": batch.column("text_key"), "variant": pa.array(names, pa.binary()),
+                    "bands": pa.array(signatures, pa.list_(pa.int64())),
+                }
             )
 
     return run
 
 
 def _shingles(length: int):
-    """The n-gram set of each variant's first row; other texts under the same id are passed over."""
+    """The n-gram set of each variant's first row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), length).tobytes() for text in batch.column("text")]
-            wanted = pa.array([xxh3_128_digest(s) == v.as_py() for s, v in zip(sets, batch.column("variant"), strict=True)])
             found = batch.select(["node", "copies", "component", "members"])
-            yield pa.RecordBatch.from_arrays(
-                [*found.columns, pa.array(sets, pa.binary())], [*found.schema.names, "shingles"]
-            ).filter(wanted)
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(sets, pa.binary())], [*found.schema.names, "shingles"])
 
     return run
 
@@ -134,8 +134,9 @@ def _links_in_blocks(similarity: float):
 
 
 def rows_with_classes(rows: DataFrame, variants: DataFrame, found: DataFrame) -> DataFrame:
-    """Each of ``rows (id, variant)`` with ``class``, the smallest id that links reach, and ``n_links``, copies included.
+    """Each of ``rows (id, variant, ...)`` with ``class``, the smallest id that links reach, and ``n_links``, copies included.
 
+    An id may stand on several variants, so ``leads`` marks one variant of each class that has its smallest id.
     ``variants`` has ``variant``, ``first`` (its smallest id), ``copies`` and ``node``; ``found`` has link counts and
     a spanning forest of the links, ``(node, links, near)``.  All three should be saved tables.
     """
@@ -143,33 +144,34 @@ def rows_with_classes(rows: DataFrame, variants: DataFrame, found: DataFrame) ->
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = variants.select("variant", "first", "copies", "node").join(links, "node", "left").join(classes, "node", "left")
     named = saved(named.withColumn("component", F.coalesce("component", "node")), "classes")
-    first = named.groupBy("component").agg(F.min("first").alias("class"))
+    leaders = named.groupBy("component").agg(F.min(F.struct("first", "variant")).alias("leader"))
     facts = saved(
-        named.join(first, "component")
-        .select("variant", "class", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links")),
+        named.join(leaders, "component").select(
+            "variant", F.col("leader.first").alias("class"), (F.col("variant") == F.col("leader.variant")).alias("leads"), "copies",
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
+        ),
         "variant-facts",
     )
-    return join_with_hot_keys(rows.select("id", "variant"), facts, ["variant"], "copies")
+    return join_with_hot_keys(rows, facts, ["variant"], "copies")
 
 
-def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, recall: float = 0.999) -> DataFrame:
-    """Link documents (``doc_id``, ``text``) whose n-gram sets have at least this Jaccard similarity.
+def _text_key(text: str) -> Column:
+    """Tells apart the texts under one id; a missing text counts as an empty one."""
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary"))))
 
-    Returns for each row ``doc_id``, ``class_id`` (smallest id reachable by links,
-    its own if there is none), ``n_links`` (other rows linked directly, copies
-    included) and ``variant``, equal for texts with equal n-gram sets.  A pair at
-    exactly ``similarity`` becomes a candidate with probability ``recall``; a more
-    similar pair with a higher one.
-    """
-    texts = docs.select(order_id("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+
+def _classified(docs: DataFrame, similarity: float = 0.8, length: int = 5, recall: float = 0.999) -> DataFrame:
+    """``id``, ``text_key``, ``variant``, ``class``, ``leads`` and ``n_links`` for each document."""
+    texts = docs.select(order_id("doc_id").alias("id"), _text_key("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     bands, rows = band_plan(similarity, recall)
     signed = saved(
-        texts.mapInArrow(_signatures(length, bands, rows), "id long, variant binary, bands array<long>"), "signatures"
+        texts.mapInArrow(_signatures(length, bands, rows), "id long, text_key binary, variant binary, bands array<long>"), "signatures"
     )
     # Numbered before they are written, so the numbers stay the same for all later steps.
     variants = saved(
         signed.groupBy("variant")
-        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
+        .agg(F.min(F.struct("id", "text_key")).alias("row"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
+        .select("variant", F.col("row.id").alias("first"), "row.text_key", "copies", "bands")
         .withColumn("node", F.monotonically_increasing_id()),
         "variants",
     )
@@ -182,9 +184,9 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, re
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     chosen = (
         variants.join(candidates, "node").join(sizes, "component")
-        .select(F.col("first").alias("id"), "variant", "node", "copies", "component", "members")
+        .select(F.col("first").alias("id"), "text_key", "node", "copies", "component", "members")
     )
-    sets = texts.join(chosen, "id").mapInArrow(
+    sets = texts.join(chosen, ["id", "text_key"]).mapInArrow(
         _shingles(length), "node long, copies long, component long, members long, shingles binary"
     )
     found = saved(
@@ -193,16 +195,31 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, re
         .applyInPandas(_links_in_blocks(similarity), "node long, links long, near long"),
         "links",
     )
-    return rows_with_classes(signed, variants, found).select(given_id("id").alias("doc_id"), given_id("class").alias("class_id"), "n_links", "variant")
+    return rows_with_classes(signed.drop("bands"), variants, found)
+
+
+def near_documents(docs: DataFrame, similarity: float = 0.8, length: int = 5, recall: float = 0.999) -> DataFrame:
+    """Link documents (``doc_id``, ``text``) whose n-gram sets have at least this Jaccard similarity.
+
+    Returns for each row ``doc_id``, ``class_id`` (smallest id reachable by links,
+    its own if there is none), ``n_links`` (other rows linked directly, copies
+    included) and ``variant``, equal for texts with equal n-gram sets.  A pair at
+    exactly ``similarity`` becomes a candidate with probability ``recall``; a more
+    similar pair with a higher one.
+    """
+    return _classified(docs, similarity, length, recall).select(
+        given_id("id").alias("doc_id"), given_id("class").alias("class_id"), "n_links", "variant"
+    )
 
 
 def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each class, the row with the smallest id.
+    """The rows of ``docs`` without near-duplicates: of each class, one row with the smallest id.
 
-    Repeated rows count as one.  All columns are kept as they are.
+    Different texts under one id, or without an id, are different documents.  All columns are kept as they are.
     """
-    facts = near_documents(docs, **options)
-    leaders = facts.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(order_id("doc_id").alias("_id")).distinct()
-    held = docs.withColumn("_id", order_id("doc_id")).join(leaders, "_id")
-    turn = F.row_number().over(Window.partitionBy("_id").orderBy("text"))
+    leading = _classified(docs, **options).where("leads AND id = class")
+    leaders = leading.groupBy("variant").agg(F.min(F.struct("id", "text_key")).alias("row"))
+    keys = {"_id": order_id("doc_id"), "_text_key": _text_key("text")}
+    held = docs.withColumns(keys).join(leaders.select(F.col("row.id").alias("_id"), F.col("row.text_key").alias("_text_key")), list(keys))
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("text"))
     return held.withColumn("_turn", turn).where("_turn = 1").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -69,6 +69,15 @@ def test_near_documents_match_brute_force(docs, empty):
     assert near_documents(empty).count() == 0
 
 
+def test_every_class_keeps_one_row(spark):
+    # Made-up texts; ids are missing or stand on several texts.
+    one, two, three, four = (" ".join(f"{name}{n}" for n in range(100)) for name in "abcd")
+    rows = [(5, one), (None, one), (None, two), (None, two + " more"), (None, two), (7, three), (7, four), (7, four), (8, three), (None, None), (9, "")]
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"] or " ")[0] for r in kept) == [" ", "a", "b", "c", "d"]
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 0, 7, 7]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(n, n + 1) for n in range(30)] + [(100, n) for n in range(101, 140)] + [(200, 200), (7, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "node long, near long")).collect()}
