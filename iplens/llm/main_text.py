@@ -2,14 +2,15 @@
 
 Pages of a site share menus, notices and other furniture, and pages whose paths are
 close share most.  Pages are sorted by path within their host and each is compared
-with the page next to it: their lines are aligned by a longest common subsequence, and
-the common lines go.  Markup then settles what the comparison cannot: lines of an article
+with the next page that has other lines, or the last such page before it: their lines are
+aligned by a longest common subsequence, and the common lines go.  Copies of a page are
+passed over, as they would leave nothing of it.  Markup then settles what the comparison cannot: lines of an article
 stay although a neighbour carries the same article, and menus, adverts, forms and
 comments go although no neighbour has them.  On a page with an article nothing else is
 main text.
 
 A line is the text of one block of the page.  Defined results: a null or empty page has
-no text; a page without a neighbour is judged by markup alone; open and broken tags end
+no text; a page whose host has no other lines is judged by markup alone; open and broken tags end
 where their container ends.
 """
 
@@ -18,16 +19,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain, groupby, islice
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iplens.llm.url_rules import host_of, path_of
-from iplens.operators.ordering import dense_positions
+from iplens.llm.tables import saved
 
-PAGES_TOGETHER = 200
+ROWS_TOGETHER = 500
 FURNITURE_LINE, OPEN_LINE, ARTICLE_LINE = 0, 1, 2
 # HTML elements whose text is never shown or never belongs to an article.
 SKIPPED = frozenset("script style noscript template svg math head nav header footer aside form button select textarea iframe object canvas dialog menu".split())
@@ -133,49 +135,101 @@ def common_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Copies(NamedTuple):
+    """Pages next to each other with the same lines; ``pages`` has the id, URL and kinds of lines of each."""
+
+    place: int
+    host: str
+    lines: list[str]
+    pages: list[tuple]
+
+
+COMPARED = pa.schema(
+    {
+        "page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "host": pa.string(), "place": pa.int64(),
+        "lines": pa.list_(pa.string()), "kinds": pa.list_(pa.int8()),
+    }
+)
+
+
+def _main_text(lines: list[str], kinds: list[int], near: list[str] | None) -> str:
+    shared = common_lines(lines, near) if near is not None else set()
+    wanted = ARTICLE_LINE if ARTICLE_LINE in kinds else OPEN_LINE
+    return " ".join(
+        line for k, (line, kind) in enumerate(zip(lines, kinds, strict=True))
+        if kind == wanted and (kind == ARTICLE_LINE or k not in shared)
+    )
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Copies]:
+    pages = (
+        (part.as_py(), host.as_py(), page_id.as_py(), url.as_py(), *page_lines(html.as_py()))
+        for batch in batches for part, host, page_id, url, html in zip(*batch.columns, strict=True)
+    )
+    for n, ((part, host, lines), same) in enumerate(groupby(pages, lambda page: (page[0], page[1], page[4]))):
+        yield Copies((part << 33) + n, host, lines, [(page[2], page[3], page[5]) for page in same])
+
+
+def _compared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    before = here = None
+    for n, after in enumerate(chain(_copies(batches), [None]), -1):
+        if here:
+            near = next((other for other in (after, before) if other and other.host == here.host), None)
+            waits = after is None or (near is None and n == 0)
+            for page_id, url, kinds in here.pages:
+                if waits:
+                    yield page_id, url, None, here.host, here.place, here.lines, kinds
+                else:
+                    yield page_id, url, _main_text(here.lines, kinds, near and near.lines), None, None, None, None
+            # The two outermost at each end, as one of them may be a copy of what waits in another part.
+            ends = [here] if n < 2 or after is None else []
+            if after is None and n > 2:
+                ends.append(before)
+            for end in ends:
+                yield None, None, None, end.host, end.place, end.lines, None
+        before, here = here, after
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages of one sorted part.
+
+    Pages at its ends whose neighbour is in another part have no text yet but their lines; rows without
+    ``kinds`` and text are the lines at the ends, for comparison only.
+    """
+    rows = _compared_rows(batches)
+    while some := list(islice(rows, ROWS_TOGETHER)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), COMPARED.types, strict=True)], schema=COMPARED)
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, kinds = zip(*(page_lines(page.as_py()) for page in batch.column("html")), strict=True) if batch.num_rows else ([], [])
-        names = [n for n in batch.schema.names if n != "html"]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.select(names).columns, pa.array(lines, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int8()))],
-            [*names, "lines", "kinds"],
-        )
-
-
-def _main_text(group: pd.DataFrame) -> pd.DataFrame:
-    """Compare each page with the next one of its host, or the last with the one before it."""
-    group = group.sort_values("place", ignore_index=True)
-    hosts, pages = list(group["host"]), [list(lines) for lines in group["lines"]]
-    texts = []
-    for n, (lines, kinds) in enumerate(zip(pages, group["kinds"], strict=True)):
-        near = next((m for m in (n + 1, n - 1) if 0 <= m < len(pages) and hosts[m] == hosts[n]), None)
-        shared = common_lines(lines, pages[near]) if near is not None else set()
-        wanted = ARTICLE_LINE if ARTICLE_LINE in kinds else OPEN_LINE
-        texts.append(
-            " ".join(
-                line for k, (line, kind) in enumerate(zip(lines, kinds, strict=True))
-                if kind == wanted and (kind == ARTICLE_LINE or k not in shared)
-            )
-        )
-    return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts})
+        texts = [_main_text(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("lines", "kinds", "near")), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages (page_id, url, html)``.
 
-    Sorted pages are compared in groups of 200, so a large host is spread over many
-    tasks; at the end of a group a page is compared with the one before it.
+    Pages are sorted over all tasks, so a large host is spread over many, and each task compares its own part.
+    Pages at the ends of a part are compared afterwards, through a few pages from each part.
     """
-    rows = pages.select(
-        "page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.xxhash64("url", "html").alias("page_key"),
+    ordered = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html").orderBy(
+        "host", "path", "page_id", F.xxhash64("url", "html")
     )
-    places = dense_positions(rows.select("host", "path", "page_id", "page_key").distinct(), [F.col(c) for c in ("host", "path", "page_id", "page_key")], "place")
-    lines = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page_key"), "html").mapInArrow(
-        _read_lines, "page_id long, url string, host string, page_key long, lines array<string>, kinds array<tinyint>"
+    compared = saved(
+        ordered.select(F.spark_partition_id().alias("part"), "host", "page_id", "url", "html").mapInArrow(
+            _compare, "page_id long, url string, text string, host string, place long, lines array<string>, kinds array<tinyint>"
+        ),
+        "page-texts",
     )
-    placed = lines.alias("l").join(places.select("page_id", "page_key", "place").alias("p"), F.expr("l.page_key = p.page_key AND l.page_id <=> p.page_id"))
-    return (
-        placed.select("l.*", "place", F.floor((F.col("place") - 1) / PAGES_TOGETHER).alias("group"))
-        .groupBy("group").applyInPandas(_main_text, "page_id long, url string, text string")
+    by_place, by_turn = Window.partitionBy("host").orderBy("place"), Window.partitionBy("host").orderBy("turn")
+    ends = compared.where("text IS NULL AND kinds IS NULL").select("host", "place", "lines")
+    changed = F.coalesce((F.col("lines") != F.lag("lines").over(by_place)).cast("int"), F.lit(0))
+    turns = ends.withColumn("changed", changed).withColumn("turn", F.sum("changed").over(by_place))
+    others = turns.groupBy("host", "turn").agg(F.first("lines").alias("lines")).select(
+        "host", "turn", F.coalesce(F.lead("lines").over(by_turn), F.lag("lines").over(by_turn)).alias("near")
     )
+    near = turns.select("host", "turn", "place").join(others, ["host", "turn"]).select("place", "near")
+    waiting = compared.where("text IS NULL AND kinds IS NOT NULL").select("page_id", "url", "place", "lines", "kinds")
+    finished = waiting.join(near, "place").mapInArrow(_finish, "page_id long, url string, text string")
+    return compared.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(finished)

@@ -200,6 +200,16 @@ def test_page_text_and_shared_lines(spark):
     assert common_lines(list("abcbd"), list("xbcd")) == {1, 2, 4} and unescape("&amp;") == "&"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages.
+    rows = [(n, f"http://a.org/{n:03}", f"<p>Rights of a</p><p>text {n // 3}</p>") for n in range(30)]
+    rows += [(100 + n, f"http://b.org/{n:03}", "<p>Rights of b</p><p>one</p>") for n in range(300)]
+    rows += [(400, "http://b.org/x", "<p>Rights of b</p><p>two</p>"), (401, "http://c.org/1", "<p>alone</p>"), (402, "http://c.org/1/print", "<p>alone</p>")]
+    want = {n: f"text {n // 3}" for n in range(30)} | {100 + n: "one" for n in range(300)} | {400: "two", 401: "alone", 402: "alone"}
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and {r["page_id"]: r["text"] for r in found} == want
+
+
 def test_longest_site_rule_wins(spark):
     urls = [None, "org/x", "HTTP://News.Example.ORG/en/12?q", "http://example.org/en/2", "http://notexample.org#/en/1", "http://x.net/ads/1", "s://org"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
