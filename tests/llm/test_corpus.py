@@ -210,6 +210,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert len(found) == len(rows) and {r["page_id"]: r["text"] for r in found} == want
 
 
+def test_pages_at_the_ends_of_a_part_are_compared(spark):
+    # Made-up pages, few to a task, so most stand at an end of its part.
+    rows = [(n, f"http://{'abc'[n // 14]}.org/{n:03}", f"<p>Rights of {'abc'[n // 14]}</p><p>text {n // 5}</p>") for n in range(42)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        for parts in ("1", "8", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+            assert sorted((r["page_id"], r["text"]) for r in found) == [(n, f"text {n // 5}") for n in range(42)]
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_longest_site_rule_wins(spark):
     urls = [None, "org/x", "HTTP://News.Example.ORG/en/12?q", "http://example.org/en/2", "http://notexample.org#/en/1", "http://x.net/ads/1", "s://org"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
