@@ -144,9 +144,11 @@ def rows_with_classes(rows: DataFrame, variants: DataFrame, found: DataFrame) ->
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = variants.select("variant", "first", "copies", "node").join(links, "node", "left").join(classes, "node", "left")
     named = saved(named.withColumn("component", F.coalesce("component", "node")), "classes")
-    leaders = named.groupBy("component").agg(F.min(F.struct("first", "variant")).alias("leader"))
+    leaders = saved(
+        named.groupBy("component").agg(F.min(F.struct("first", "variant")).alias("leader"), F.count(F.lit(1)).alias("members")), "leaders"
+    )
     facts = saved(
-        named.join(leaders, "component").select(
+        join_with_hot_keys(named, leaders, ["component"], "members").select(
             "variant", F.col("leader.first").alias("class"), (F.col("variant") == F.col("leader.variant")).alias("leads"), "copies",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
         ),

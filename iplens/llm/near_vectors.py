@@ -12,8 +12,8 @@
    pairs.  Only codes are copied for each table; a vector moves once for each block pair.
 
 Defined results: vectors that are null, empty, zero or hold a null or non-finite
-number link with nothing, nor do vectors of different lengths.  Rows that share a
-``vec_id`` are one vector: one that can link, if any can.
+number link with nothing, nor do vectors of different lengths.  Rows equal in id and
+vector count once; different vectors under one id, or without an id, are all compared.
 """
 
 from __future__ import annotations
@@ -123,7 +123,10 @@ def _codes(models: dict[int, HammingTables]):
                 for place, name, code in zip(places, _digests(vectors), packed, strict=True):
                     names[place], codes[place] = name, code.tobytes()
             yield pa.RecordBatch.from_pydict(
-                {"id": batch.column("id"), "variant": pa.array(names, pa.binary()), "length": lengths, "code": pa.array(codes, pa.binary())}
+                {
+                    "id": batch.column("id"), "vector_key": batch.column("vector_key"), "variant": pa.array(names, pa.binary()),
+                    "length": lengths, "code": pa.array(codes, pa.binary()),
+                }
             )
 
     return run
@@ -159,7 +162,7 @@ def _close_codes(radius: dict[int, int]):
 
 
 def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vector of each variant's first row; other vectors under the same id are passed over."""
+    """The vector of each variant's first row; others with the same id and hash are passed over."""
     for batch in batches:
         wanted, names = np.zeros(batch.num_rows, bool), batch.column("variant").to_pylist()
         for _, places, vectors in _by_length(batch.column("vector")):
@@ -198,9 +201,9 @@ def _fit(vectors: DataFrame, cosine: float, recall: float) -> dict[int, HammingT
 def near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.998) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``) with at least this cosine.
 
-    Returns one row for each id: ``vec_id``, ``n_links`` (vectors linked directly),
-    ``component_id`` (smallest id that links reach, itself included) and ``kept``, true for that
-    one.  Links at exactly ``cosine`` are found with about the probability ``recall``, closer
+    Returns one row for each different pair of id and vector: ``vec_id``, ``n_links`` (vectors linked directly),
+    ``component_id`` (smallest id that links reach, itself included) and ``kept``, true for one
+    vector with that id.  Links at exactly ``cosine`` are found with about the probability ``recall``, closer
     ones more surely; none below ``cosine`` is made.
     """
     number = lambda x: x.cast("double")
@@ -208,18 +211,20 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) < float("inf")))
         & F.exists("embedding", lambda x: number(x) != 0)
     )
-    given = embeddings.select(order_id("vec_id").alias("id"), F.when(usable, F.col("embedding")).alias("vector"))
+    given = embeddings.select(
+        order_id("vec_id").alias("id"), F.xxhash64("embedding").alias("vector_key"), F.when(usable, F.col("embedding")).alias("vector")
+    )
     valid = given.where("vector IS NOT NULL")
     models = _fit(valid, cosine, recall)
     rows = saved(
-        given.mapInArrow(_codes(models), "id long, variant binary, length int, code binary")
-        .groupBy("id").agg(F.max(F.struct("variant", "length", "code")).alias("row")).select("id", "row.*"),
+        given.mapInArrow(_codes(models), "id long, vector_key long, variant binary, length int, code binary").distinct(),
         "vector-codes",
     )
     # Numbered before they are written, so the numbers stay the same for all later steps.
     variants = saved(
         rows.where("variant IS NOT NULL").groupBy("variant", "length", "code")
-        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(F.struct("id", "vector_key")).alias("row"), F.count(F.lit(1)).alias("copies"))
+        .select("variant", "length", "code", F.col("row.id").alias("first"), "row.vector_key", "copies")
         .withColumn("node", F.monotonically_increasing_id()),
         "vector-variants",
     )
@@ -236,21 +241,21 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     chosen = saved(
         variants.join(candidates, "node").join(sizes, "component")
-        .select(F.col("first").alias("id"), "variant", "length", "node", "copies", "component", "members"),
+        .select(F.col("first").alias("id"), "vector_key", "variant", "length", "node", "copies", "component", "members"),
         "vector-candidates",
     )
     # Small components share a group, as there may be very many of them.
     together = max(1, chosen.count() // BLOCK_VECTORS)
     group = F.when(F.col("members") > BLOCK_VECTORS, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(together)))
-    compared = valid.join(chosen, "id")
+    compared = valid.join(chosen, ["id", "vector_key"])
     compared = compared.mapInArrow(_chosen, compared.schema).withColumn("group", group)
     found = saved(
         in_block_pairs(compared, "node", "members", BLOCK_VECTORS).groupBy("length", "group", "left", "right")
         .applyInPandas(_links(cosine), "node long, links long, near long"),
         "vector-links",
     )
-    linked = rows_with_classes(rows.where("variant IS NOT NULL"), variants, found).select("id", "n_links", "class")
-    alone = rows.where("variant IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("class"))
-    return linked.unionByName(alone).select(
-        given_id("id").alias("vec_id"), "n_links", given_id("class").alias("component_id"), (F.col("class") == F.col("id")).alias("kept")
+    linked = rows_with_classes(rows.where("variant IS NOT NULL").select("id", "variant"), variants, found).select(
+        "id", "n_links", "class", (F.col("leads") & (F.col("class") == F.col("id"))).alias("kept")
     )
+    alone = rows.where("variant IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("class"), F.lit(True).alias("kept"))
+    return linked.unionByName(alone).select(given_id("id").alias("vec_id"), "n_links", given_id("class").alias("component_id"), "kept")

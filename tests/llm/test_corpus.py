@@ -186,6 +186,19 @@ def test_vectors_match_brute_force(spark):
     assert all(got[n]["kept"] and got[n]["n_links"] == 0 for n in range(9000, 9006))
 
 
+def test_vectors_without_an_own_id_are_compared(spark):
+    rows = [
+        (None, [1.0, 0.0, 0.0]), (None, [1.0, 0.1, 0.0]), (None, [0.0, 1.0, 0.0]), (None, [0.0, 1.0, -0.0]), (None, [0.0] * 3), (None, [0.0] * 2),
+        (3, [1.0, 0.0, 0.1]), (4, [0.0, 0.0, 1.0]), (4, [0.0, 1.0, 0.1]), (5, [0.0, 0.1, 1.0]),
+    ]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    got = sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0, r["kept"]) for r in found)
+    assert got == [
+        (0, 0, 0, True), (0, 0, 0, True), (0, 1, 0, True), (0, 2, 0, False), (0, 2, 0, True),
+        (3, 2, 0, False), (4, 1, 0, False), (4, 1, 4, True), (5, 1, 4, False),
+    ]
+
+
 def test_page_text_and_shared_lines(spark):
     # Made-up pages.
     page = lambda body: f"<html><head><title>t</title></head><body><nav>menu</nav>{body}<div class='cookie-notice'>ok?</div></body></html>"
