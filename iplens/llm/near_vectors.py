@@ -83,11 +83,15 @@ class HammingTables:
         differ = self.bits(ones) != self.bits(near)
         distances = differ.sum(axis=1)
         self.radius = int(np.ceil(np.quantile(distances, 1 - (1 - recall) / 4)))
-        too_far, unmet = distances > self.radius, np.ones(len(ones), bool)
-        tables: list[np.ndarray] = []
-        while (too_far | unmet).mean() > 1 - recall and len(tables) < MOST_TABLES:
-            tables.append(random.permutation(CODE_BITS)[:key_bits])
-            unmet &= differ[:, tables[-1]].any(axis=1)
+        too_far, met = distances > self.radius, False
+        while not met:
+            unmet, tables = np.ones(len(ones), bool), []
+            while not met and len(tables) < MOST_TABLES:
+                tables.append(random.permutation(CODE_BITS)[:key_bits])
+                unmet &= differ[:, tables[-1]].any(axis=1)
+                met = (too_far | unmet).mean() <= 1 - recall
+            # Shorter keys make larger buckets, which hold more of the links; without a key one bucket holds all.
+            key_bits -= 1
         self.tables = np.array(tables)
 
     def bits(self, vectors: np.ndarray) -> np.ndarray:

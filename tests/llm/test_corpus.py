@@ -16,7 +16,7 @@ from iplens.llm.fingerprints import containment, distinct_runs, fingerprint, mer
 from iplens.llm.main_text import common_lines, main_texts
 from iplens.llm.mixing import mix_sources, with_repetitions
 from iplens.llm.near_documents import near_documents, one_of_each_class
-from iplens.llm.near_vectors import near_vectors
+from iplens.llm.near_vectors import MOST_TABLES, HammingTables, near_vectors, unit
 from iplens.llm.quality import fit_quality
 from iplens.llm.repeated_passages import cut_repeated_passages, without_repeated_passages
 from iplens.llm.sharding import shard_by_bytes
@@ -199,6 +199,18 @@ def test_vectors_without_an_own_id_are_compared(spark):
     ]
 
 
+def test_tables_for_very_many_vectors_find_the_links():
+    random_state = np.random.default_rng(3)
+    draw = lambda count: unit(random_state.normal(size=(count, 64)) + 12 / 8)
+    ones = draw(10_000)
+    model = HammingTables(ones, 2**36, 0.95, 0.998)
+    noise = random_state.normal(size=ones.shape)
+    noise = unit(noise - (noise * ones).sum(axis=1, keepdims=True) * ones)
+    one, other = model.bits(ones), model.bits(0.95 * ones + np.sqrt(1 - 0.95**2) * noise)
+    found = (model.buckets(one) == model.buckets(other)).any(axis=1) & ((one != other).sum(axis=1) <= model.radius)
+    assert len(model.tables) <= MOST_TABLES and found.mean() >= 0.995
+
+
 def test_page_text_and_shared_lines(spark):
     # Made-up pages.
     page = lambda body: f"<html><head><title>t</title></head><body><nav>menu</nav>{body}<div class='cookie-notice'>ok?</div></body></html>"
