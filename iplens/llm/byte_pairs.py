@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
+from tokenizers.pre_tokenizers import ByteLevel
+
+from iplens.llm.tables import in_slices, read_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PARTS = 400_000
-ROWS_AT_ONCE = 500
 DECODED_AT_ONCE = 65_536
 
 
@@ -153,18 +155,48 @@ class Transducer:
 
 
 class Parts(dict):
-    """Encodings of parts seen before, up to a fixed number."""
+    """Encodings of parts seen before, up to a fixed number, as 32-bit numbers."""
 
     def __init__(self, transducer: Transducer, kept: int = KEPT_PARTS) -> None:
         self.transducer, self.kept = transducer, kept
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        tokens = self.transducer.encode(part.encode())
+    def __missing__(self, part: str) -> bytes:
+        tokens = array("i", self.transducer.encode(part.encode())).tobytes()
         if len(self) < self.kept and len(part) < 40:
             self[part] = tokens
         return tokens
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> frozenset[str]:
+    """Letters and digits of the ``regex`` module that tokenizer libraries don't know yet."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    newer = set()
+    for kind, known in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        chars = known + "".join(regex.findall(kind, every))
+        # Runs of known and of unknown ones take turns.
+        runs = ByteLevel(add_prefix_space=False).pre_tokenize_str(chars)
+        newer.update(*(chars[begin:end] for _, (begin, end) in runs[1::2]))
+    return frozenset(newer)
+
+
+def part_finder(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives all matches of ``pattern`` in a text.
+
+    The newest letters and digits count as signs, as in tokenizer libraries.
+    """
+    find, newer = regex.compile(pattern).findall, newer_characters()
+    signs = dict.fromkeys(map(ord, newer), "!")
+
+    def parts(text: str) -> list[str]:
+        if text.isascii() or newer.isdisjoint(text):
+            return find(text)
+        ends = accumulate(map(len, find(text.translate(signs))), initial=0)
+        return [text[begin:end] for begin, end in pairwise(ends)]
+
+    return parts
+
+
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
@@ -179,12 +211,6 @@ def _tokens(data: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(data).items()}
 
 
-def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewer rows at a time, as their tokens take more room than their texts."""
-    for batch in batches:
-        yield from (batch.slice(n, ROWS_AT_ONCE) for n in range(0, batch.num_rows, ROWS_AT_ONCE))
-
-
 def decoded(tokens: Iterable[bytes]) -> Iterator[str]:
     """Text of a stream of tokens, as soon as its characters are complete; broken bytes become U+FFFD."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -195,30 +221,22 @@ def decoded(tokens: Iterable[bytes]) -> Iterator[str]:
         yield text
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The ranks file, a vocabulary of bounded size, read by Spark or from the caller's own disk."""
-    if "://" in path:
-        return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
-    with open(path, "rb") as file:
-        return file.read()
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, kept: int = KEPT_PARTS) -> DataFrame:
     """``docs`` with ``ids``, the tokens of the whole text, in place of ``text``; none for a null text.
 
     A Python worker remembers ``kept`` encoded parts: fewer take less memory and more time.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
+    ranks = spark.sparkContext.broadcast(read_file(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A reused worker may still hold memory from earlier jobs.
         pa.default_memory_pool().release_unused()
         parts = _encoder(ranks.value, kept)
-        find = regex.compile(pattern).findall
-        for batch in _in_slices(batches):
+        find = part_finder(pattern)
+        for batch in in_slices(batches):
             ids = [
-                np.fromiter(chain.from_iterable(map(parts.__getitem__, find(text.as_py() or ""))), np.int32)
+                np.frombuffer(b"".join(map(parts.__getitem__, find(text.as_py() or ""))), np.int32)
                 for text in batch.column("text")
             ]
             yield batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.list_(pa.int32())))
@@ -229,11 +247,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with ``text``, decoded from its column ``ids``; a column of that name is replaced."""
     spark = encoded.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
+    ranks = spark.sparkContext.broadcast(read_file(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(ranks.value)
-        for batch in _in_slices(batches):
+        for batch in in_slices(batches):
             texts = []
             for row in batch.column("ids"):
                 ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)

@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, each returning a short digest of its result.
 
 ``root`` holds ``documents (doc_id, text, source)``, ``labels (doc_id, quality)``, ``pages (page_id, url,
-html)`` and ``embeddings (vec_id, embedding)`` as Parquet.  Texts and token ids are given by their SHA-256, so
+html)``, ``benchmark (text)`` and ``embeddings (vec_id, embedding)`` as Parquet.  Texts and token ids are given by their SHA-256, so
 that results stay small; the operators themselves return them whole.
 """
 
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iplens.llm.byte_pairs import decode_tokens, encode_texts
+from iplens.llm.fill_in_middle import fill_in_middle, original_text
 from iplens.llm.main_text import main_texts
 from iplens.llm.mixing import mix_sources
 from iplens.llm.near_documents import near_documents
 from iplens.llm.near_vectors import near_vectors
 from iplens.llm.quality import fit_quality
 from iplens.llm.repeated_passages import without_repeated_passages
+from iplens.llm.resampling import resample
 from iplens.llm.sharding import shard_by_bytes
+from iplens.llm.token_counts import token_count, with_prefix_tokens
 from iplens.llm.url_rules import Rule, judge_urls
 
 SITE_RULES = (
@@ -31,6 +34,8 @@ SITE_RULES = (
 )
 LEAST_QUALITY = 0.3
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +103,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document go into a mix with one and a half times all words."""
     mix = mix_sources(_table(spark, root, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def token_totals(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a model's context; ``tokenizers`` is the folder of vocabularies."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = with_prefix_tokens(_table(spark, root, "documents").select("doc_id", size.alias("n_bytes"), "text"), vocabulary)
+    n_tokens = token_count().cast("long")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def middle_last_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text that can be rebuilt from it."""
+    made = fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the tenth that is drawn by it."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")

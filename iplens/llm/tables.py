@@ -1,4 +1,4 @@
-"""Intermediate tables, keyed joins that survive hot keys, and pairs of blocks.
+"""Intermediate tables, vocabulary files, keyed joins that survive hot keys, and pairs of blocks.
 
 Intermediate results that several steps read are written to the session's
 shared checkpoint folder, so a lost executor costs a retry and no recomputation
@@ -7,15 +7,17 @@ of what came before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iplens.operators.lineage import work_folder
 
 LOWEST_ID = -(2**63)
 HOT_ROWS = 50_000
+ROWS_AT_ONCE = 500
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -25,6 +27,20 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary file, whose size is bounded, read by Spark or from the caller's own disk."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, for results that take more room than their texts."""
+    for batch in batches:
+        yield from (batch.slice(n, ROWS_AT_ONCE) for n in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def order_id(column: str | Column) -> Column:
     """An id that can be compared and joined: null counts as the lowest id."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(LOWEST_ID)).cast("bigint")
