@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from iplens.llm.tables import in_slices, read_file
+from iplens.llm.tables import in_slices, list_column, read_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PARTS = 400_000
@@ -239,7 +239,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
                 np.frombuffer(b"".join(map(parts.__getitem__, find(text.as_py() or ""))), np.int32)
                 for text in batch.column("text")
             ]
-            yield batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+            yield batch.drop_columns(["text"]).append_column("ids", list_column(ids))
 
     return docs.drop("ids").mapInArrow(run, docs.drop("ids", "text").schema.add("ids", ArrayType(IntegerType())))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(n, ROWS_AT_ONCE) for n in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
+def list_column(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    """One list per row, from arrays of one type."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
+
+
 def order_id(column: str | Column) -> Column:
     """An id that can be compared and joined: null counts as the lowest id."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(LOWEST_ID)).cast("bigint")

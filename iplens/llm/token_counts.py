@@ -16,8 +16,9 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import sub
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from iplens.llm.byte_pairs import SPLIT_PATTERN, part_finder
-from iplens.llm.tables import in_slices, read_file
+from iplens.llm.tables import in_slices, list_column, read_file
 
 KEPT_PARTS = 400_000
 COUNTS = "prefix_tokens"
@@ -40,17 +41,37 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in PRINTABLE} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class Merges:
-    """The merges of a vocabulary; tokens are numbered by the merge that makes them, after the 256 bytes."""
+class Endings(dict):
+    """For each next byte, the state after it and the tokens that end with it, longest first.
+
+    The state is the longest end of the bytes read that some token begins with.  Its steps
+    are worked out when first taken, so there are never more states than beginnings of tokens.
+    """
+
+    __slots__ = ("read", "merges")
+
+    def __init__(self, read: bytes, merges: Merges) -> None:
+        self.read, self.merges = read, merges
+
+    def __missing__(self, byte: int) -> tuple[Endings, tuple[tuple[int, int], ...]]:
+        ends = [bytes((*self.read[begin:], byte)) for begin in range(len(self.read) + 1)]
+        tokens = tuple((self.merges.tokens[end], len(end)) for end in ends if end in self.merges.tokens)
+        self[byte] = self.merges.state(next((end for end in ends if end in self.merges.beginnings), b"")), tokens
+        return self[byte]
+
+
+class Merges(dict):
+    """The merges of a vocabulary; tokens are numbered by the merge that makes them, after the 256 bytes.
+
+    Remembers for pairs of neighbouring tokens whether they stay apart.
+    """
 
     def __init__(self, merges: list[tuple[str, str]]) -> None:
         alphabet = byte_alphabet()
-        number = {char: byte for char, byte in alphabet.items()}
+        number = dict(alphabet)
         self.halves: list[tuple[int, int]] = [(b, b) for b in range(256)]
         self.merged: dict[tuple[int, int], int] = {}
-        self.matches = ahocorasick.Automaton()
-        for byte in range(256):
-            self.matches.add_word(chr(byte), (byte, 1))
+        self.tokens = {bytes([b]): b for b in range(256)}
         for left, right in merges:
             pair, token = (number[left], number[right]), len(self.halves)
             number.setdefault(left + right, token)
@@ -58,18 +79,25 @@ class Merges:
             self.halves.append(pair)
             # Earlier merges may tear these bytes apart, so that the token never arises.
             if self.stay_apart(*pair, token):
-                as_bytes = "".join(chr(alphabet[char]) for char in left + right)
-                self.matches.add_word(as_bytes, (token, len(as_bytes)))
-        self.matches.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+                self.tokens[bytes(alphabet[char] for char in left + right)] = token
+        self.beginnings = {token[:size] for token in self.tokens for size in range(1, len(token))}
+        self.states: dict[bytes, Endings] = {}
 
-    def stay_apart(self, left: int, right: int, before: int | None = None) -> bool:
-        """Whether no merge, or none earlier than ``before``, joins bytes of two neighbouring tokens.
+    def state(self, read: bytes) -> Endings:
+        if read not in self.states:
+            self.states[read] = Endings(read, self)
+        return self.states[read]
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self[pair] = apart = self.stay_apart(*pair, len(self.halves))
+        return apart
+
+    def stay_apart(self, left: int, right: int, before: int) -> bool:
+        """Whether no merge earlier than ``before`` joins bytes of two neighbouring tokens.
 
         Takes the merges inside both tokens back, the latest first.  A merge across the
         border wins if it comes before the one taken back last; of equal ones the left wins.
         """
-        before = len(self.halves) if before is None else before
         while True:
             if self.merged.get((left, right), before) < before:
                 return False
@@ -82,18 +110,15 @@ class Merges:
 
     def prefix_counts(self, part: bytes) -> list[int]:
         """The number of tokens of each prefix of ``part``, the empty one included."""
-        last: list[int | None] = [None]
-        counts = [0]
-        for end, (token, size) in self.matches.iter(part.decode("latin-1")):
-            if end + 1 == len(counts):
-                start = end + 1 - size
-                pair = (last[start], token)
-                settled = not start or self.apart.get(pair)
-                if settled is None:
-                    settled = self.apart[pair] = self.stay_apart(*pair)
-                if settled:
-                    last.append(token)
-                    counts.append(counts[start] + 1)
+        state, last, counts = self.state(b""), [None], [0]
+        for byte in part:
+            state, ending = state[byte]
+            for token, size in ending:
+                before = last[-size]
+                if before is None or self[before, token]:
+                    break
+            last.append(token)
+            counts.append(counts[-size] + 1)
         return counts
 
 
@@ -112,34 +137,32 @@ class PrefixCounter(dict):
         self.parts_of = part_finder(SPLIT_PATTERN)
         self.gaps = regex.compile(r"\s{2,}(?=\S)").finditer
         # Cut short, these are an apostrophe and a letter, each a part of its own.
-        self.update({part: array("i", (1, 2, self.merges.prefix_counts(part.encode())[-1])).tobytes() for part in ("'re", "'ve", "'ll")})
+        self.update({part: self.changes([1, 2, self.merges.prefix_counts(part.encode())[-1]]) for part in ("'re", "'ve", "'ll")})
+
+    @staticmethod
+    def changes(counts: list[int]) -> bytes:
+        """What each further character adds to the count or takes from it, at most the length of a token."""
+        return array("b", map(sub, counts, (0, *counts))).tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        """The counts of all prefixes of a part but the empty one, as 32-bit numbers."""
         coded = part.encode()
         counts = self.merges.prefix_counts(coded)[1:]
         if len(coded) > len(part):
-            ends = np.cumsum([len(char.encode()) for char in part]) - 1
-            counts = [counts[end] for end in ends]
-        found = array("i", counts).tobytes()
+            counts = [counts[end - 1] for end in accumulate(len(char.encode()) for char in part)]
+        found = self.changes(counts)
         if len(self) < self.kept and len(part) < 40:
             self[part] = found
-        if len(self.merges.apart) > self.kept:
-            self.merges.apart.clear()
+        if len(self.merges) > self.kept:
+            self.merges.clear()
         return found
 
     def plain(self, text: str) -> np.ndarray:
         """Counts of a text in which no special string is complete."""
-        parts = self.parts_of(text)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         counts = np.zeros(len(text) + 1, np.int32)
-        if parts:
-            inside = np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
-            whole = inside[np.cumsum(sizes) - 1]
-            counts[1:] = inside + np.repeat(np.cumsum(whole) - whole, sizes)
-            for gap in self.gaps(text):
-                # Its last space belongs to what follows, but at the end of a prefix the gap is one part.
-                counts[gap.end()] = counts[gap.start()] + np.frombuffer(self[gap[0]], np.int32)[-1]
+        np.cumsum(np.frombuffer(b"".join(map(self.__getitem__, self.parts_of(text))), np.int8), out=counts[1:])
+        for gap in self.gaps(text):
+            # Its last space belongs to what follows, but at the end of a prefix the gap is one part.
+            counts[gap.end()] = counts[gap.start()] + sum(array("b", self[gap[0]]))
         return counts
 
     def counts(self, text: str) -> np.ndarray:
@@ -173,7 +196,7 @@ def with_prefix_tokens(docs: DataFrame, vocabulary_path: str, kept: int = KEPT_P
         counter = _counter(vocabulary.value, kept)
         for batch in in_slices(batches):
             counts = [counter.counts(text.as_py() or "") for text in batch.column("text")]
-            yield batch.append_column(COUNTS, pa.array(counts, pa.list_(pa.int32())))
+            yield batch.append_column(COUNTS, list_column(counts))
 
     return docs.drop(COUNTS).mapInArrow(run, docs.drop(COUNTS).schema.add(COUNTS, ArrayType(IntegerType())))
 
