@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from iplens.llm.tables import in_slices, list_column, read_file
+from iplens.llm.tables import read_file
+from iplens.llm.workers import in_slices, list_column, remembered
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PARTS = 400_000
@@ -201,16 +202,6 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-@lru_cache(maxsize=1)
-def _encoder(data: bytes, kept: int) -> Parts:
-    return Parts(Transducer(parse_ranks(data), kept), kept)
-
-
-@lru_cache(maxsize=1)
-def _tokens(data: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(data).items()}
-
-
 def decoded(tokens: Iterable[bytes]) -> Iterator[str]:
     """Text of a stream of tokens, as soon as its characters are complete; broken bytes become U+FFFD."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -230,9 +221,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     ranks = spark.sparkContext.broadcast(read_file(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A reused worker may still hold memory from earlier jobs.
-        pa.default_memory_pool().release_unused()
-        parts = _encoder(ranks.value, kept)
+        parts = remembered(("parts", kept, ranks.value), lambda: Parts(Transducer(parse_ranks(ranks.value), kept), kept))
         find = part_finder(pattern)
         for batch in in_slices(batches):
             ids = [
@@ -250,7 +239,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = spark.sparkContext.broadcast(read_file(spark, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(ranks.value)
+        tokens = {rank: token for token, rank in parse_ranks(ranks.value).items()}
         for batch in in_slices(batches):
             texts = []
             for row in batch.column("ids"):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from iplens.llm.tables import in_slices
+from iplens.llm.workers import in_slices, let_go
 
 MADE = [
     StructField("n", LongType()), StructField("form", StringType()), StructField("prefix_units", LongType()),
@@ -75,7 +75,7 @@ def fill_in_middle(docs: DataFrame, rule: MiddleLast = MiddleLast()) -> DataFram
     kept = docs.drop(*[field.name for field in MADE])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
+        let_go()
         for batch in in_slices(batches):
             rows = [rule.rearranged(i.as_py(), t.as_py() or "") for i, t in zip(batch.column("doc_id"), batch.column("text"))]
             for field, values in zip(MADE, zip(*rows)):

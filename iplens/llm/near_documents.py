@@ -29,6 +29,7 @@ from xxhash import xxh3_128_digest
 from iplens.llm.components import connected_components
 from iplens.llm.tables import given_id, in_block_pairs, join_with_hot_keys, order_id, saved
 from iplens.llm.wordhash import mixed, run_hashes, word_hashes
+from iplens.llm.workers import let_go
 
 BLOCK_VARIANTS = 200
 COLUMNS_AT_ONCE = 4096
@@ -60,6 +61,7 @@ def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _signatures(length: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             names, signatures = [], []
             for text in batch.column("text"):
@@ -80,6 +82,7 @@ def _shingles(length: int):
     """The n-gram set of each variant's first row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             sets = [shingle_set(text.as_py(), length).tobytes() for text in batch.column("text")]
             found = batch.select(["node", "copies", "component", "members"])

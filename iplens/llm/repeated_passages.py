@@ -30,6 +30,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from iplens.llm.tables import given_id, join_with_hot_keys, order_id, saved
 from iplens.llm.wordhash import MULTIPLIER, SECOND_MULTIPLIER, mixed, run_hashes, sliding_minimum, word_hashes
+from iplens.llm.workers import let_go
 
 SEED_WORDS = 10
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +54,7 @@ def runs_of_suffixes(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
 
 def _runs(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             parts, owner = [], []
             for place, text in enumerate(batch.column("text")):
@@ -74,6 +76,7 @@ def _runs(window: int):
 
 def _suffixes(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             firsts, seconds, starts, owner = [], [], [], []
             for place, (text, spans) in enumerate(zip(batch.column("text"), batch.column("spans"), strict=True)):
@@ -106,6 +109,7 @@ def covered(spans: pa.Scalar, size: int, extra: int = 0) -> np.ndarray:
 
 def _without_spans(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             total, removed, texts = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
@@ -187,6 +191,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             texts, cut = [], []
             for text, spans in zip(batch.column("text"), batch.column("_spans"), strict=True):

@@ -14,7 +14,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -26,7 +25,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from iplens.llm.tables import in_slices, saved
+from iplens.llm.tables import saved
+from iplens.llm.workers import in_slices, remembered
 from iplens.operators.ordering import dense_positions
 
 # Words are runs of digits, a-z and everything beyond ASCII.
@@ -72,18 +72,12 @@ class Buckets(dict):
         return len(places), [self[text[first[0] : last[1]]] for first, last in chain.from_iterable(windows)]
 
 
-@lru_cache(maxsize=1)
-def _buckets(buckets: int, longest_run: int) -> Buckets:
-    return Buckets(buckets, longest_run)
-
-
 def with_features(docs: DataFrame, rule: Importance) -> DataFrame:
     """``docs`` with ``n_words`` and ``features``, the buckets of all features, in place of ``text``."""
     kept = docs.drop("n_words", "features")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
-        buckets = _buckets(rule.buckets, rule.longest_run)
+        buckets = remembered(("buckets", rule), lambda: Buckets(rule.buckets, rule.longest_run))
         for batch in in_slices(batches):
             found = [buckets.of_text(text.as_py() or "") for text in batch.column("text")]
             batch = batch.drop_columns(["text"]).append_column("n_words", pa.array([n for n, _ in found], pa.int64()))

@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -27,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from iplens.llm.byte_pairs import SPLIT_PATTERN, part_finder
-from iplens.llm.tables import in_slices, list_column, read_file
+from iplens.llm.tables import read_file
+from iplens.llm.workers import in_slices, list_column, remembered
 
 KEPT_PARTS = 400_000
 COUNTS = "prefix_tokens"
@@ -177,11 +177,6 @@ class PrefixCounter(dict):
         return np.concatenate(found)
 
 
-@lru_cache(maxsize=1)
-def _counter(vocabulary: bytes, kept: int) -> PrefixCounter:
-    return PrefixCounter(vocabulary, kept)
-
-
 def with_prefix_tokens(docs: DataFrame, vocabulary_path: str, kept: int = KEPT_PARTS) -> DataFrame:
     """``docs`` with ``prefix_tokens``: the number of tokens of the first 0, 1, 2, ... code points of ``text``.
 
@@ -192,8 +187,7 @@ def with_prefix_tokens(docs: DataFrame, vocabulary_path: str, kept: int = KEPT_P
     vocabulary = spark.sparkContext.broadcast(read_file(spark, vocabulary_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
-        counter = _counter(vocabulary.value, kept)
+        counter = remembered(("counter", kept, vocabulary.value), lambda: PrefixCounter(vocabulary.value, kept))
         for batch in in_slices(batches):
             counts = [counter.counts(text.as_py() or "") for text in batch.column("text")]
             yield batch.append_column(COUNTS, list_column(counts))
