@@ -214,6 +214,38 @@ def merge_ranges(ranges: DataFrame, lo: str = "ip_from", hi: str = "ip_to", shif
     )
 
 
+def disjoint_ranges(ranges: DataFrame, names: Sequence[str], lo: str = "ip_from", hi: str = "ip_to") -> DataFrame:
+    """Ranges that don't overlap and give each address the ``names`` that a lookup among ``ranges`` gives it.
+
+    Of several ranges that cover an address, the one with the greatest start wins,
+    then the smallest end, then the smallest names in their order, nulls last.
+    Neighbouring addresses with equal names share one range.
+
+    Names can only change where a range starts or ends.  So the addresses on both sides of
+    every such border are looked up, borders between equal names go, and each remaining
+    end is paired with the last start before it.
+    """
+    place = F.struct(*[c for name in names for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name))])
+    usable = usable_ranges(ranges, lo, hi).select(lo, hi, place.alias("place")).distinct()
+    index = RangeIndex.build(usable, lo, hi)
+    # Beyond the first and last 64-bit number there is no address: null.
+    borders = (
+        usable.select(F.try_subtract(lo, F.lit(1)).alias("before"), F.col(lo).alias("after"))
+        .unionByName(usable.select(F.col(hi).alias("before"), F.try_add(hi, F.lit(1)).alias("after"))).distinct()
+    )
+    sides = borders.select("before", "after", F.explode(F.array("before", "after")).alias("at")).where("at IS NOT NULL")
+    found = best_covering_range(sides, "at", index, "place", keep=("before", "after")).groupBy("before", "after").agg(
+        F.max(F.when(F.col("at") == F.col("before"), F.col("place"))).alias("left"),
+        F.max(F.when(F.col("at") == F.col("after"), F.col("place"))).alias("right"),
+    ).where("NOT left <=> right")
+    starts = F.when(F.col("right").isNotNull(), F.struct(F.col("after").alias("at"), F.lit(False).alias("ends"), F.col("right").alias("place")))
+    ends = F.when(F.col("left").isNotNull(), F.struct(F.col("before").alias("at"), F.lit(True).alias("ends"), F.col("left").alias("place")))
+    events = found.select(F.explode(F.array_compact(F.array(starts, ends))).alias("event")).select("event.*")
+    last_start = Running("last_start", "max", F.when(~F.col("ends"), F.col("at")))
+    paired = running_aggregates(events, "at", [F.asc("at"), F.asc("ends")], [last_start])
+    return paired.where("ends").select(F.col("last_start").alias(lo), F.col("at").alias(hi), *[f"place.{name}" for name in names])
+
+
 def nearest_ranges(
     points: DataFrame,
     point: str,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iplens.functions.strings import split_keep_inner
+from iplens.operators.keys import join_with_hot_keys
+from iplens.operators.lineage import saved
 
 
 def tokenize(lines: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -57,3 +59,23 @@ def line_stats(lines: DataFrame, needles: Mapping[str, str], col: str = "value",
 def lines_containing(lines: DataFrame, needle: str, col: str = "value") -> DataFrame:
     """Lines whose value contains ``needle`` as a literal substring."""
     return lines.where(F.col(col).contains(F.lit(needle)))
+
+
+def word_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Words that follow each other within a line: ``first_word, second_word, n, lift``.
+
+    Empty tokens are passed over.  ``lift`` is how much more often the two meet than they would
+    by chance: ``n * N / (f * s)`` with all ``N`` pairs, ``f`` of them with this first and ``s`` with this
+    second word.  Pairs are counted before anything is shuffled, and very common words get
+    their totals by broadcast.
+    """
+    words = F.filter(split_keep_inner(col, " "), lambda word: word != "")
+    both = F.arrays_zip(words.alias("first_word"), F.slice(words, F.lit(2), F.size(words)).alias("second_word"))
+    pairs = lines.where(F.size(words) > 1).select(F.inline(both).alias("first_word", "second_word")).where("second_word IS NOT NULL")
+    counted = saved(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    for word in ("first_word", "second_word"):
+        sums = counted.groupBy(word).agg(F.sum("n").alias(f"{word}_n"), F.count(F.lit(1)).alias(f"{word}_pairs"))
+        joined = join_with_hot_keys(counted if word == "first_word" else joined, saved(sums, "word-sums"), [word], f"{word}_pairs")
+    chance = F.col("first_word_n").cast("double") * F.col("second_word_n")
+    return joined.select("first_word", "second_word", "n", (F.col("n") * F.lit(float(total)) / chance).alias("lift"))

@@ -496,3 +496,103 @@ f AS (SELECT v.src, v.ip, EXISTS (SELECT 1 FROM ranges r WHERE v.ip_long BETWEEN
 SELECT src, count(*)::BIGINT AS rows, count(*) FILTER (WHERE NOT covered)::BIGINT AS unknown_rows,
        count(DISTINCT ip) FILTER (WHERE NOT covered)::BIGINT AS unknown_ips
 FROM f GROUP BY src"""
+
+VISITOR_SESSIONS_SQL = """
+WITH views AS (SELECT DISTINCT * FROM page_views WHERE guid IS NOT NULL AND view_time IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(view_time - lag(view_time) OVER w > INTERVAL 30 MINUTE, true)::INT AS opens
+  FROM views WINDOW w AS (PARTITION BY guid ORDER BY view_time, view_id)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY guid ORDER BY view_time, view_id) AS session FROM marked)
+SELECT guid, min(view_time) AS session_start, max(view_time) AS session_end, count(*) AS views, count(DISTINCT ip) AS distinct_ips,
+       first(url ORDER BY view_time, view_id) AS entry_url, last(url ORDER BY view_time, view_id) AS exit_url
+FROM numbered GROUP BY guid, session
+"""
+
+# Labels are passed along links until the smallest guid has reached everyone.
+VISITOR_HOUSEHOLDS_SQL = """
+WITH RECURSIVE seen AS (SELECT DISTINCT guid, ip FROM page_views WHERE guid IS NOT NULL),
+quiet AS (SELECT ip FROM seen WHERE ip IS NOT NULL GROUP BY ip HAVING count(*) <= 2),
+links AS (SELECT DISTINCT a.guid AS one, b.guid AS other FROM seen a JOIN seen b USING (ip) WHERE ip IN (SELECT ip FROM quiet)),
+reached AS (SELECT DISTINCT guid, guid AS other FROM seen UNION SELECT r.guid, l.other FROM reached r JOIN links l ON r.other = l.one),
+homes AS (SELECT guid, min(other) AS household_id FROM reached GROUP BY guid)
+SELECT guid, household_id, count(*) OVER (PARTITION BY household_id) AS n_guids FROM homes
+"""
+
+AD_REQUEST_BURSTS_SQL = """
+WITH requests AS (SELECT DISTINCT ip, event_time, request_id FROM dsp_log WHERE ip <> ''),
+windows AS (
+  SELECT ip, event_time, count(*) OVER (
+    PARTITION BY ip ORDER BY epoch_us(event_time) RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING
+  ) AS n FROM requests
+)
+SELECT ip, count(*) AS requests, max(n) AS peak_requests, first(event_time ORDER BY n DESC, event_time) AS peak_start
+FROM windows GROUP BY ip
+"""
+
+CAMPAIGN_REACH_SQL = """
+WITH requests AS (SELECT DISTINCT campaign_id, CAST(event_time AS DATE) AS day, nullif(ip, '') AS ip, request_id FROM dsp_log),
+firsts AS (SELECT campaign_id, ip, min(day) AS day FROM requests WHERE ip IS NOT NULL GROUP BY ALL),
+fresh AS (SELECT campaign_id, day, count(*) AS n FROM firsts GROUP BY ALL),
+days AS (SELECT campaign_id, day, count(*) AS requests FROM requests GROUP BY ALL)
+SELECT d.campaign_id, d.day, requests, coalesce(n, 0) AS new_ips,
+       CAST(sum(coalesce(n, 0)) OVER (PARTITION BY d.campaign_id ORDER BY d.day) AS BIGINT) AS reach
+FROM days d LEFT JOIN fresh f ON d.campaign_id IS NOT DISTINCT FROM f.campaign_id AND d.day = f.day
+"""
+
+
+def _csv_name(index: int) -> str:
+    """A name of a range line, without its quotes; null if the line has fewer fields."""
+    field = f"csv[{index}]"
+    return f"""CASE WHEN len(csv) < {index} THEN NULL
+              WHEN starts_with({field}, '"') AND ends_with({field}, '"') AND length({field}) >= 2
+                THEN replace({field}[2:-2], '""', '"')
+              ELSE {field} END"""
+
+
+DISJOINT_RANGES_SQL = f"""
+WITH {_RANGE_LINES},
+usable AS (
+  SELECT DISTINCT TRY_CAST(p[1] AS BIGINT) AS ip_from, TRY_CAST(p[2] AS BIGINT) AS ip_to,
+         {_csv_name(3)} AS city_name, {_csv_name(4)} AS region_name
+  FROM range_checked WHERE ok AND TRY_CAST(p[1] AS BIGINT) <= TRY_CAST(p[2] AS BIGINT)),
+cuts AS (SELECT ip_from AS edge FROM usable UNION SELECT ip_to + 1 FROM usable),
+pieces AS (SELECT edge, lead(edge) OVER (ORDER BY edge) - 1 AS until FROM cuts),
+looked_up AS (
+  SELECT DISTINCT ON (edge) edge, until, city_name, region_name FROM pieces JOIN usable ON edge BETWEEN ip_from AND ip_to
+  ORDER BY edge, ip_from DESC, ip_to, region_name NULLS LAST, city_name NULLS LAST),
+marked AS (
+  SELECT *, (lag(until) OVER w IS DISTINCT FROM edge - 1 OR lag(city_name) OVER w IS DISTINCT FROM city_name
+             OR lag(region_name) OVER w IS DISTINCT FROM region_name)::INT AS opens
+  FROM looked_up WINDOW w AS (ORDER BY edge)),
+numbered AS (SELECT *, sum(opens) OVER (ORDER BY edge) AS run FROM marked)
+SELECT min(edge) AS ip_from, max(until) AS ip_to, city_name, region_name FROM numbered GROUP BY run, city_name, region_name"""
+
+FILLED_LOCATIONS_SQL = f"""
+WITH {_ad_rows('SELECT * FROM dsp_log')},
+parted AS (SELECT *, {_split('location', ',')} AS p FROM checked),
+located AS (
+  SELECT * EXCLUDE (p), len(p) >= 2 AND (CASE WHEN len(p) > 2 THEN p[2] ELSE p[1] END) <> '' AS own,
+         p[1] AS city_name, CASE WHEN len(p) > 2 THEN p[2] ELSE p[1] END AS region_name,
+         coalesce(ip_long NOT BETWEEN 167772160 AND 184549375 AND ip_long NOT BETWEEN 2886729728 AND 2887778303
+                  AND ip_long NOT BETWEEN 3232235520 AND 3232301055, false) AS own_ip
+  FROM parted),
+near AS (
+  SELECT DISTINCT ON (l.request_id) l.request_id, o.city_name, o.region_name
+  FROM located l JOIN located o ON l.ip = o.ip AND l.own_ip AND l.own IS NOT TRUE AND o.own
+  ORDER BY l.request_id, o.event_time > l.event_time, abs(epoch_us(o.event_time) - epoch_us(l.event_time)), o.request_id)
+SELECT {', '.join('l.' + c for c in _AD_COLUMNS.split(', '))},
+       CASE WHEN own THEN l.city_name ELSE n.city_name END AS city_name,
+       CASE WHEN own THEN l.region_name ELSE n.region_name END AS region_name,
+       CASE WHEN own THEN 'own' WHEN n.request_id IS NOT NULL THEN 'same_ip' END AS location_source
+FROM located l LEFT JOIN near n USING (request_id)"""
+
+WORD_PAIRS_SQL = f"""
+WITH {_TOKENS},
+pairs AS (
+  SELECT token AS first_word, lead(token) OVER (PARTITION BY file_name, line_no ORDER BY pos) AS second_word
+  FROM toks WHERE token <> ''),
+counted AS (SELECT first_word, second_word, count(*) AS n FROM pairs WHERE second_word IS NOT NULL GROUP BY ALL)
+SELECT first_word, second_word, n,
+       n * sum(n) OVER ()::DOUBLE / (sum(n) OVER (PARTITION BY first_word)::DOUBLE * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM counted"""

@@ -1,10 +1,13 @@
-"""Range file and page-view log written anew, with what the other log knows.
+"""The range file and both logs written anew, corrected or with what the others know.
 
 * :func:`extended_ranges` adds to the range file the single addresses that it
   lacks and the ad log locates without contradiction.
 * :func:`located_views` gives every page view the city and region of its range.
 * :func:`views_by_own_day` puts every page view once into the daily directory of
   the day it happened.
+* :func:`publish_disjoint_ranges` writes a range file whose ranges don't overlap.
+* The ad log with missing locations filled in, and a page-view log for outside
+  readers, come from :mod:`iplens.plans.ad_traffic` and :mod:`iplens.plans.visitors`.
 
 The reports at the end write their result to a new folder under the session's
 checkpoint folder and return what they read back.
@@ -12,15 +15,19 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iplens.functions.ipv4 import ipv4_to_long_strict
 from iplens.functions.strings import csv_field
 from iplens.operators.lineage import pin, work_folder
-from iplens.operators.ranges import RangeIndex, best_covering_range
+from iplens.operators.ranges import RangeIndex, best_covering_range, disjoint_ranges
+from iplens.plans.ad_traffic import filled_locations
 from iplens.plans.coverage import ip_view_counts
 from iplens.plans.standard import CAP, MONTH, YEAR, ip_location_table, scan_month_rows, table
+from iplens.plans.visitors import shareable_views
 from iplens.sinks.files import write_daily_folders, write_table
 from iplens.sources.ranges import parse_range_lines, range_line_rejects
 
@@ -70,6 +77,21 @@ def publish_ranges(lines: DataFrame, located: DataFrame, out_root: str, col: str
     return extended
 
 
+def publish_disjoint_ranges(lines: DataFrame, out_root: str, col: str = "value") -> DataFrame:
+    """Write the range file without overlaps to ``<out_root>/ranges`` and the invalid lines to ``<out_root>/rejected``.
+
+    Each address keeps the city and region that a lookup gives it (:func:`disjoint_ranges`).  Lines are
+    ``ip_from,ip_to,city_name,region_name``, without the names that are null.  Returns the new ranges.
+    """
+    valid = parse_range_lines(lines, col).where("is_valid").select("ip_from", "ip_to", csv_field("value", 3).alias("city_name"), "region_name")
+    ranges = pin(disjoint_ranges(valid, ("region_name", "city_name")), "disjoint-ranges")
+    names = [F.when(F.col(name).isNotNull(), _csv_value(name)) for name in ("city_name", "region_name")]
+    line = F.concat_ws(",", F.col("ip_from").cast("string"), F.col("ip_to").cast("string"), *names)
+    ranges.select(line.alias("value")).write.mode("errorifexists").text(f"{out_root}/ranges")
+    write_table(range_line_rejects(lines, col), f"{out_root}/rejected")
+    return ranges.select("ip_from", "ip_to", "city_name", "region_name")
+
+
 def located_views(views: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
     """Every row of ``views`` with ``city_name``, ``region_name`` and ``location_source`` of its range.
 
@@ -126,3 +148,22 @@ def located_page_views(spark: SparkSession, root: str, year: int = YEAR, month:
 def rebuilt_daily_log(spark: SparkSession, root: str) -> DataFrame:
     """The page-view log with each view once, in the directory of the day it happened."""
     return _in_folders(views_by_own_day(table(spark, root, "page_views")), "rebuilt-log")
+
+
+def disjoint_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The range file without overlaps, each address with the one location that a lookup gives it."""
+    return publish_disjoint_ranges(table(spark, root, "ip_range_lines"), work_folder(spark, "disjoint-ranges"))
+
+
+def filled_ad_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The ad log with a city and region on each request, as far as its IP was ever located."""
+    return _in_folders(filled_locations(table(spark, root, "dsp_log")), "filled-ads")
+
+
+def shareable_page_views(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of the page-view log for outside readers.
+
+    Visitors can be followed from one delivery to the next if the caller gives both the same ``secret``.
+    Without one, a new secret is drawn for this delivery and forgotten.
+    """
+    return _in_folders(shareable_views(table(spark, root, "page_views"), secret or secrets.token_bytes(32)), "shareable-views")

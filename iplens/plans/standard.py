@@ -299,3 +299,7 @@ def word_count_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def top_words_report(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return top_words(_lines(spark, root), k)
+
+
+def word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return text.word_pairs(_lines(spark, root))

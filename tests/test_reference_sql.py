@@ -12,10 +12,13 @@ import pytest
 
 from compare import duckdb_rows, normalised, spark_rows
 from conftest import data_dir
+from iplens.plans import ad_traffic as A
 from iplens.plans import blocks as B
 from iplens.plans import quality as Q
 from iplens.plans import reference_sql as R
+from iplens.plans import rewrites as W
 from iplens.plans import standard as S
+from iplens.plans import visitors as V
 
 CASES = {
     "ip_coverage_month": (S.ip_coverage_month, R.MONTHLY_COVERAGE_SQL),
@@ -82,6 +85,13 @@ CASES = {
     "union_location_classes": (B.union_location_classes, R.LOCATION_CLASSES_SQL),
     "location_table_reach": (Q.location_table_reach_report, R.LOCATION_TABLE_REACH_SQL),
     "late_page_views_by_dir": (Q.late_page_views_by_dir, R.LATE_ROWS_BY_DIR_SQL),
+    "visitor_sessions": (V.visitor_sessions, R.VISITOR_SESSIONS_SQL),
+    "visitor_households": (V.visitor_households, R.VISITOR_HOUSEHOLDS_SQL),
+    "ad_request_bursts": (A.ad_request_bursts, R.AD_REQUEST_BURSTS_SQL),
+    "campaign_reach": (A.campaign_reach, R.CAMPAIGN_REACH_SQL),
+    "disjoint_ip_ranges": (W.disjoint_ip_ranges, R.DISJOINT_RANGES_SQL),
+    "filled_ad_locations": (W.filled_ad_locations, R.FILLED_LOCATIONS_SQL),
+    "word_pairs": (S.word_pairs, R.WORD_PAIRS_SQL),
     "unknown_ad_ips_by_source": (Q.unknown_ad_ips_by_source_report, R.UNKNOWN_AD_IPS_BY_SOURCE_SQL),
 }
 
