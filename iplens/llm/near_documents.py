@@ -26,10 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from iplens.llm.components import connected_components
-from iplens.llm.tables import given_id, in_block_pairs, join_with_hot_keys, order_id, saved
+from iplens.llm.tables import given_id, in_block_pairs, order_id
 from iplens.llm.wordhash import mixed, run_hashes, word_hashes
 from iplens.llm.workers import let_go
+from iplens.operators.components import connected_components
+from iplens.operators.keys import join_with_hot_keys
+from iplens.operators.lineage import saved
 
 BLOCK_VARIANTS = 200
 COLUMNS_AT_ONCE = 4096

@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from iplens.llm.components import connected_components
 from iplens.llm.near_documents import forest, rows_with_classes
-from iplens.llm.tables import given_id, in_block_pairs, order_id, saved
+from iplens.llm.tables import given_id, in_block_pairs, order_id
+from iplens.operators.components import connected_components
+from iplens.operators.lineage import saved
 
 FITTED_VECTORS = 10_000
 ROTATION_ROUNDS = 30

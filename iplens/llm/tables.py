@@ -1,28 +1,11 @@
-"""Intermediate tables, vocabulary files, keyed joins that survive hot keys, and pairs of blocks.
-
-Intermediate results that several steps read are written to the session's
-shared checkpoint folder, so a lost executor costs a retry and no recomputation
-of what came before.
-"""
+"""Vocabulary files, comparable ids and pairs of blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iplens.operators.lineage import work_folder
-
 LOWEST_ID = -(2**63)
-HOT_ROWS = 50_000
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return a reader of that copy."""
-    folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -44,24 +27,6 @@ def given_id(column: str | Column) -> Column:
     return F.when(column != LOWEST_ID, column)
 
 
-def join_with_hot_keys(rows: DataFrame, facts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Inner join of ``rows`` with the one row that ``facts`` has for each key.
-
-    ``facts`` counts the rows of each key in ``count``.  A key is hot if it has
-    over 50,000 rows and a thousandth of all; there are at most a thousand such
-    keys, so their facts are broadcast and their rows stay where they are.  All
-    others meet in a shuffle.  Both inputs should be saved tables, as each is
-    read twice.
-    """
-    total, most = facts.agg(F.sum(count), F.max(count)).first()
-    bound = max((total or 0) / 1000, HOT_ROWS)
-    if (most or 0) <= bound:
-        return rows.join(facts, list(keys))
-    hot = F.broadcast(facts.where(F.col(count) > bound))
-    plain = rows.join(hot.select(*keys), list(keys), "left_anti").join(facts.where(F.col(count) <= bound), list(keys))
-    return plain.unionByName(rows.join(hot, list(keys)))
-
-
 def in_block_pairs(rows: DataFrame, row_id: str, group_rows: str, block_rows: int) -> DataFrame:
     """Copies of the rows of each group, such that any two rows meet in one pair of blocks.
 
