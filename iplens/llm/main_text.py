@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iplens.llm.url_rules import host_of, path_of
-from iplens.operators.lineage import saved
 
 ROWS_TOGETHER = 500
 FURNITURE_LINE, OPEN_LINE, ARTICLE_LINE = 0, 1, 2
@@ -144,10 +143,11 @@ class Copies(NamedTuple):
     pages: list[tuple]
 
 
-COMPARED = pa.schema(
+TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+EDGES = pa.schema(
     {
-        "page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "host": pa.string(), "place": pa.int64(),
-        "lines": pa.list_(pa.string()), "kinds": pa.list_(pa.int8()),
+        "page_id": pa.int64(), "url": pa.string(), "host": pa.string(), "place": pa.int64(), "lines": pa.list_(pa.string()),
+        "kinds": pa.list_(pa.int8()),
     }
 )
 
@@ -170,35 +170,44 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Copies]:
         yield Copies((part << 33) + n, host, lines, [(page[2], page[3], page[5]) for page in same])
 
 
-def _compared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Copies, list[str] | None, bool, list[Copies]]]:
+    """All copies in turn: the lines next to them, whether those may lie in another part, and the ends of this part met so far."""
     before = here = None
     for n, after in enumerate(chain(_copies(batches), [None]), -1):
         if here:
             near = next((other for other in (after, before) if other and other.host == here.host), None)
-            waits = after is None or (near is None and n == 0)
-            for page_id, url, kinds in here.pages:
-                if waits:
-                    yield page_id, url, None, here.host, here.place, here.lines, kinds
-                else:
-                    yield page_id, url, _main_text(here.lines, kinds, near and near.lines), None, None, None, None
             # The two outermost at each end, as one of them may be a copy of what waits in another part.
             ends = [here] if n < 2 or after is None else []
             if after is None and n > 2:
                 ends.append(before)
-            for end in ends:
-                yield None, None, None, end.host, end.place, end.lines, None
+            yield here, near and near.lines, after is None or (near is None and n == 0), ends
         before, here = here, after
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the pages of one sorted part.
-
-    Pages at its ends whose neighbour is in another part have no text yet but their lines; rows without
-    ``kinds`` and text are the lines at the ends, for comparison only.
-    """
-    rows = _compared_rows(batches)
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, ROWS_TOGETHER)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), COMPARED.types, strict=True)], schema=COMPARED)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages of one sorted part whose neighbour lies in it too."""
+    rows = (
+        (page_id, url, _main_text(here.lines, kinds, near))
+        for here, near, waits, _ in _neighbours(batches) if not waits for page_id, url, kinds in here.pages
+    )
+    yield from _in_batches(rows, TEXTS)
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages at the ends of a sorted part that wait for a neighbour and, without ``kinds``, the lines at its ends."""
+
+    def rows() -> Iterator[tuple]:
+        for here, _, waits, ends in _neighbours(batches):
+            if waits:
+                yield from ((page_id, url, here.host, here.place, here.lines, kinds) for page_id, url, kinds in here.pages)
+            yield from ((None, None, end.host, end.place, end.lines, None) for end in ends)
+
+    yield from _in_batches(rows(), EDGES)
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,25 +220,24 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages (page_id, url, html)``.
 
     Pages are sorted over all tasks, so a large host is spread over many, and each task compares its own part.
-    Pages at the ends of a part are compared afterwards, through a few pages from each part.
+    Pages at the ends of a part are compared afterwards, through a few pages from each part.  Both steps
+    read the sorted pages from one shuffle: pages are parsed twice, but no copy of them is written.
     """
-    ordered = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html").orderBy(
-        "host", "path", "page_id", F.xxhash64("url", "html")
-    )
-    compared = saved(
-        ordered.select(F.spark_partition_id().alias("part"), "host", "page_id", "url", "html").mapInArrow(
-            _compare, "page_id long, url string, text string, host string, place long, lines array<string>, kinds array<tinyint>"
-        ),
-        "page-texts",
+    # A given number of parts is never merged, so both steps see the same ones.
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["host", "path", "page_id", "tie"]
+    ordered = (
+        pages.select(
+            "page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html", F.xxhash64("url", "html").alias("tie")
+        )
+        .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("part"), "host", "page_id", "url", "html")
     )
+    edges = ordered.mapInArrow(_edges, "page_id long, url string, host string, place long, lines array<string>, kinds array<tinyint>")
     by_place, by_turn = Window.partitionBy("host").orderBy("place"), Window.partitionBy("host").orderBy("turn")
-    ends = compared.where("text IS NULL AND kinds IS NULL").select("host", "place", "lines")
     changed = F.coalesce((F.col("lines") != F.lag("lines").over(by_place)).cast("int"), F.lit(0))
-    turns = ends.withColumn("changed", changed).withColumn("turn", F.sum("changed").over(by_place))
-    others = turns.groupBy("host", "turn").agg(F.first("lines").alias("lines")).select(
-        "host", "turn", F.coalesce(F.lead("lines").over(by_turn), F.lag("lines").over(by_turn)).alias("near")
-    )
-    near = turns.select("host", "turn", "place").join(others, ["host", "turn"]).select("place", "near")
-    waiting = compared.where("text IS NULL AND kinds IS NOT NULL").select("page_id", "url", "place", "lines", "kinds")
-    finished = waiting.join(near, "place").mapInArrow(_finish, "page_id long, url string, text string")
-    return compared.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(finished)
+    turns = edges.withColumn("changed", changed).withColumn("turn", F.sum("changed").over(by_place))
+    after, before = (F.first("lines").over(by_turn.rangeBetween(step, step)) for step in (1, -1))
+    waiting = turns.withColumn("near", F.coalesce(after, before)).where("kinds IS NOT NULL").select("page_id", "url", "lines", "kinds", "near")
+    settled = ordered.mapInArrow(_settled, "page_id long, url string, text string")
+    return settled.unionByName(waiting.mapInArrow(_finish, "page_id long, url string, text string"))
