@@ -3,9 +3,9 @@
 A sequence of tokens is the BPE encoding of its bytes exactly if every two
 neighbours *stay apart*: encoding their joined bytes gives the same two tokens.
 So the last token of each prefix follows from the tokens before it, and bytes can
-be read one at a time.  The transducer's state is what later bytes can still
-change: the last settled token and the bytes after it.  States and steps are made
-when first reached and kept, up to a fixed number.
+be read one at a time.  The transducer's state is the end of the bytes read that a
+later token could begin with; states and steps are made when first reached.  Tokens
+leave it as soon as no further byte can change them, which a bounded number of bytes tells.
 
 Ranks come from a file of lines ``base64-token rank``.  A part of the text that
 is a token as a whole stays one token, and no special tokens are recognised.
@@ -32,35 +32,67 @@ from iplens.llm.workers import in_slices, list_column, remembered
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PARTS = 400_000
+OPEN_BYTES = 2_000
 DECODED_AT_ONCE = 65_536
 
 
-class State:
-    """What later bytes can still change: the bytes after the last settled token.
+class Endings(dict):
+    """A state: for each next byte, the state after it and the tokens that end with it, longest first.
 
-    ``ends`` has for each number of these bytes the last token and the borders on
-    the way to it, as bits; ``alive`` lists where a longer token can still begin.
+    The state stands for the longest end of the bytes read that some token begins with.  Its steps
+    are worked out when first taken, so there are never more states than beginnings of tokens.
     """
 
-    __slots__ = ("before", "tail", "ends", "alive", "steps")
+    __slots__ = ("read", "rules")
 
-    def __init__(self, before: int | None, tail: bytes, ends: list[tuple[int | None, int]], alive: list[int]) -> None:
-        self.before, self.tail, self.ends, self.alive = before, tail, ends, alive
-        self.steps: dict[int, tuple[tuple[int, ...], State]] = {}
+    def __init__(self, read: bytes, rules: TokenEnds) -> None:
+        self.read, self.rules = read, rules
 
+    def __missing__(self, byte: int) -> tuple[Endings, tuple[tuple[int, int], ...]]:
+        ends = [bytes((*self.read[begin:], byte)) for begin in range(len(self.read) + 1)]
+        tokens = tuple((token, len(end)) for end in ends if (token := self.rules.token_of(end)) is not None)
+        self[byte] = self.rules.state(next((end for end in ends if end in self.rules.beginnings), b"")), tokens
+        return self[byte]
 
-class Transducer:
+
+class TokenEnds(dict):
+    """The states of a vocabulary, and for pairs of neighbouring tokens whether they stay apart."""
+
+    def __init__(self, tokens: Iterable[bytes]) -> None:
+        self.beginnings = {token[:size] for token in tokens for size in range(1, len(token))}
+        self.states: dict[bytes, Endings] = {}
+        self.start = self.state(b"")
+
+    def state(self, read: bytes) -> Endings:
+        if read not in self.states:
+            self.states[read] = Endings(read, self)
+        return self.states[read]
+
+    def token_of(self, part: bytes) -> int | None:
+        """The token with these bytes, if merges ever make it."""
+        raise NotImplementedError
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        raise NotImplementedError
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self[pair] = apart = self.stay_apart(*pair)
+        return apart
+
+
+class Transducer(TokenEnds):
     """Encodes one part of a text after another, a byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], kept: int = KEPT_PARTS) -> None:
-        self.ranks = ranks
-        self.kept_states, self.kept_pairs = kept * 3 // 20, kept * 5 // 8
+    def __init__(self, ranks: dict[bytes, int], kept: int = KEPT_PARTS, open_bytes: int = OPEN_BYTES) -> None:
+        super().__init__(ranks)
+        self.ranks, self.kept_pairs, self.open_bytes = ranks, kept * 5 // 8, open_bytes
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.longest = max(map(len, ranks))
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.start = State(None, b"", [(None, 1)], [0])
-        self.states = {(None, b""): self.start}
+
+    def token_of(self, part: bytes) -> int | None:
+        token = self.ranks.get(part)
+        return token if token is not None and self.split(token) is not None else None
 
     def split(self, rank: int) -> tuple[int, int] | None:
         """The two tokens last merged into this one; itself twice for a byte, none if merges never make it."""
@@ -83,76 +115,63 @@ class Transducer:
         until one of them is merged away; a merge across it wins if it comes before
         that.  Equal ranks merge from the left.
         """
-        pair = (left, right)
-        if pair not in self.apart:
-            until = (len(self.ranks) + max(pair), 0)
-            while True:
-                across = self.ranks.get(self.tokens[left] + self.tokens[right])
-                if across is not None and (across, 1) < until:
-                    self.apart[pair] = False
-                    break
-                whole_left, whole_right = len(self.tokens[left]) == 1, len(self.tokens[right]) == 1
-                if whole_left and whole_right:
-                    self.apart[pair] = True
-                    break
-                if whole_left or (not whole_right and right >= left):
-                    until, right = (right, 2), self.split(right)[0]
-                else:
-                    until, left = (left, 0), self.split(left)[1]
-        return self.apart[pair]
-
-    def step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        """The tokens that this byte settles, and the next state."""
-        tail = state.tail + bytes((byte,))
-        size, ends = len(tail), state.ends
-        for begin in state.alive:
-            token = self.ranks.get(tail[begin:])
-            if token is not None and self.split(token) is not None:
-                before = ends[begin][0] if begin else state.before
-                if before is None or self.stay_apart(before, token):
-                    break
-        ends = [*ends, (token, ends[begin][1] | 1 << size)]
-        # Later tokens begin here or where the rest opens a longer token; borders on all their ways are settled.
-        alive = [n for n in state.alive if tail[n:] in self.openings]
-        alive.append(size)
-        common = -1
-        for n in alive:
-            common &= ends[n][1]
-        settled = common.bit_length() - 1
-        if not settled:
-            key = (state.before, tail)
-            following = self.states.get(key) or State(*key, ends, alive)
-            out = ()
-        else:
-            out = self.back(settled, ends)
-            key = (out[-1], tail[settled:])
-            following = self.states.get(key) or State(
-                *key, [(t, mask >> settled) for t, mask in ends[settled:]], [n - settled for n in alive]
-            )
-        if len(self.states) < self.kept_states:
-            self.states[key] = following
-            state.steps[byte] = out, following
-        return out, following
-
-    def back(self, size: int, ends: list[tuple[int | None, int]]) -> tuple[int, ...]:
-        """The tokens of the first ``size`` unsettled bytes, read from their end."""
+        until = (len(self.ranks) + max(left, right), 0)
+        while True:
+            across = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if across is not None and (across, 1) < until:
+                return False
+            whole_left, whole_right = len(self.tokens[left]) == 1, len(self.tokens[right]) == 1
+            if whole_left and whole_right:
+                return True
+            if whole_left or (not whole_right and right >= left):
+                until, right = (right, 2), self.split(right)[0]
+            else:
+                until, left = (left, 0), self.split(left)[1]
+
+    def settled(self, sizes: list[int]) -> int:
+        """The last border that the encodings of all longer texts share.
+
+        Any later token begins within the last bytes, as many as the longest token has.  Their ways back meet there.
+        """
+        place = len(sizes) - 1
+        ways = set(range(max(place + 1 - self.longest, 0), place + 1))
+        while len(ways) > 1:
+            if place in ways:
+                ways.remove(place)
+                ways.add(place - sizes[place])
+            place -= 1
+        return ways.pop()
+
+    @staticmethod
+    def back(end: int, last: list[int | None], sizes: list[int]) -> list[int]:
+        """The tokens of the first ``end`` open bytes, read from their end."""
         out = []
-        while size:
-            out.append(ends[size][0])
-            size -= len(self.tokens[out[-1]])
-        return tuple(reversed(out))
+        while end:
+            out.append(last[end])
+            end -= sizes[end]
+        return out[::-1]
 
-    def encode(self, part: bytes) -> tuple[int, ...]:
+    def encode(self, part: bytes) -> list[int]:
         if part in self.ranks:
-            return (self.ranks[part],)
-        if len(self.apart) > self.kept_pairs:
-            self.apart.clear()
-        state, out = self.start, []
+            return [self.ranks[part]]
+        if len(self) > self.kept_pairs:
+            self.clear()
+        # For each number of open bytes the last token and its size; before the first one none, or the last settled token.
+        state, last, sizes, out, most = self.start, [None], [0], [], self.open_bytes
         for byte in part:
-            settled, state = state.steps.get(byte) or self.step(state, byte)
-            if settled:
-                out += settled
-        return (*out, *self.back(len(state.tail), state.ends))
+            state, ending = state[byte]
+            for token, size in ending:
+                before = last[-size]
+                if before is None or self[before, token]:
+                    break
+            last.append(token)
+            sizes.append(size)
+            if len(last) > most:
+                border = self.settled(sizes)
+                out += self.back(border, last, sizes)
+                del last[:border], sizes[:border]
+                most = len(last) + self.open_bytes
+        return out + self.back(len(last) - 1, last, sizes)
 
 
 class Parts(dict):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from iplens.llm.byte_pairs import SPLIT_PATTERN, part_finder
+from iplens.llm.byte_pairs import SPLIT_PATTERN, TokenEnds, part_finder
 from iplens.llm.tables import read_file
 from iplens.llm.workers import in_slices, list_column, remembered
 
@@ -41,30 +41,8 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in PRINTABLE} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class Endings(dict):
-    """For each next byte, the state after it and the tokens that end with it, longest first.
-
-    The state is the longest end of the bytes read that some token begins with.  Its steps
-    are worked out when first taken, so there are never more states than beginnings of tokens.
-    """
-
-    __slots__ = ("read", "merges")
-
-    def __init__(self, read: bytes, merges: Merges) -> None:
-        self.read, self.merges = read, merges
-
-    def __missing__(self, byte: int) -> tuple[Endings, tuple[tuple[int, int], ...]]:
-        ends = [bytes((*self.read[begin:], byte)) for begin in range(len(self.read) + 1)]
-        tokens = tuple((self.merges.tokens[end], len(end)) for end in ends if end in self.merges.tokens)
-        self[byte] = self.merges.state(next((end for end in ends if end in self.merges.beginnings), b"")), tokens
-        return self[byte]
-
-
-class Merges(dict):
-    """The merges of a vocabulary; tokens are numbered by the merge that makes them, after the 256 bytes.
-
-    Remembers for pairs of neighbouring tokens whether they stay apart.
-    """
+class Merges(TokenEnds):
+    """The merges of a vocabulary; tokens are numbered by the merge that makes them, after the 256 bytes."""
 
     def __init__(self, merges: list[tuple[str, str]]) -> None:
         alphabet = byte_alphabet()
@@ -80,24 +58,18 @@ class Merges(dict):
             # Earlier merges may tear these bytes apart, so that the token never arises.
             if self.stay_apart(*pair, token):
                 self.tokens[bytes(alphabet[char] for char in left + right)] = token
-        self.beginnings = {token[:size] for token in self.tokens for size in range(1, len(token))}
-        self.states: dict[bytes, Endings] = {}
-
-    def state(self, read: bytes) -> Endings:
-        if read not in self.states:
-            self.states[read] = Endings(read, self)
-        return self.states[read]
+        super().__init__(self.tokens)
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        self[pair] = apart = self.stay_apart(*pair, len(self.halves))
-        return apart
+    def token_of(self, part: bytes) -> int | None:
+        return self.tokens.get(part)
 
-    def stay_apart(self, left: int, right: int, before: int) -> bool:
-        """Whether no merge earlier than ``before`` joins bytes of two neighbouring tokens.
+    def stay_apart(self, left: int, right: int, before: int | None = None) -> bool:
+        """Whether no merge, or none earlier than ``before``, joins bytes of two neighbouring tokens.
 
         Takes the merges inside both tokens back, the latest first.  A merge across the
         border wins if it comes before the one taken back last; of equal ones the left wins.
         """
+        before = len(self.halves) if before is None else before
         while True:
             if self.merged.get((left, right), before) < before:
                 return False
@@ -110,7 +82,7 @@ class Merges(dict):
 
     def prefix_counts(self, part: bytes) -> list[int]:
         """The number of tokens of each prefix of ``part``, the empty one included."""
-        state, last, counts = self.state(b""), [None], [0]
+        state, last, counts = self.start, [None], [0]
         for byte in part:
             state, ending = state[byte]
             for token, size in ending:

@@ -162,7 +162,7 @@ def test_tokens_equal_the_tiktoken_library(docs, empty):
     encoded = encode_texts(docs.select("doc_id", "text", F.col("text").alias("given")), path)
     assert all(r["ids"] == encoding.encode_ordinary(r["given"] or "") for r in encoded.collect())
     assert decode_tokens(encoded, path).where("text <> coalesce(given, '')").count() == 0
-    pick, transducer = random.Random(5), Transducer(ranks, kept=2000)
+    pick, transducer = random.Random(5), Transducer(ranks, kept=2000, open_bytes=3)
     for _ in range(3000):
         part = "".join(pick.choices(pick.choice(["ab", "the in", "aeioust", "éèß", "!#$-=", "日本語"]), k=pick.randrange(1, 25)))
         assert list(transducer.encode(part.encode())) == encoding._encode_single_piece(part.encode())
