@@ -75,11 +75,13 @@ def filled_locations(log: DataFrame) -> DataFrame:
     region = F.nullif(region_of(parts), F.lit(""))
     place = F.when((F.size(parts) >= 2) & region.isNotNull(), F.struct(city_of(parts).alias("city_name"), region.alias("region_name")))
     at = F.unix_micros("event_time")
-    marked = log.withColumns({"_at": at, "_day": F.floor(at / DAY), "_place": place, "_own_ip": is_public_ipv4(ipv4_to_long("ip"))})
+    # Requests that take nothing from others are dealt out evenly.
+    spread = F.when(is_public_ipv4(ipv4_to_long("ip")), F.lit(-1)).otherwise(F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)))
+    marked = log.withColumns({"_at": at, "_day": F.floor(at / DAY), "_place": place, "_spread": spread.cast("int")})
 
     latest = F.min(F.when(F.col("_place").isNotNull(), F.struct((-F.col("_at")).alias("back"), "request_id", "_at", "_place")))
     earliest = F.min(F.when(F.col("_place").isNotNull(), F.struct("_at", "request_id", "_place")))
-    days = marked.where("_own_ip").groupBy("ip", "_day").agg(
+    days = marked.where("_spread = -1").groupBy("ip", "_day").agg(
         latest.alias("latest"), earliest.alias("earliest"), F.bool_or(F.col("_place").isNull()).alias("lacks")
     )
     others = lambda order: Window.partitionBy("ip").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -88,19 +90,17 @@ def filled_locations(log: DataFrame) -> DataFrame:
     guests = (
         days.withColumns({"before": before, "after": after}).where("lacks")
         .select("ip", "_day", F.explode(F.array_compact(F.array(guest("before"), guest("after")))).alias("near"))
-        .select("ip", "_day", "near.*", F.lit(True).alias("_own_ip"), F.lit(True).alias("_guest"))
+        .select("ip", "_day", "near.*", F.lit(-1).alias("_spread"), F.lit(True).alias("_guest"))
     )
 
-    # Requests that take nothing from others are dealt out evenly.
-    spread = F.when(F.col("_own_ip"), -1).otherwise(F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)))
-    together = marked.withColumn("_guest", F.lit(False)).unionByName(guests, allowMissingColumns=True).withColumn("_spread", spread)
+    together = marked.withColumn("_guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
     one_day = Window.partitionBy("ip", "_day", "_spread")
     unplaced, last_first = F.col("_place").isNull(), F.desc("request_id")
     earlier = F.last("_place", True).over(one_day.orderBy("_at", unplaced, last_first))
     later = F.last("_place", True).over(one_day.orderBy(F.desc("_at"), unplaced, last_first))
     found = (
         together.repartition("ip", "_day", "_spread").distinct()
-        .withColumn("_near", F.when(F.col("_own_ip"), F.coalesce(earlier, later))).where("NOT _guest")
+        .withColumn("_near", F.when(F.col("_spread") == -1, F.coalesce(earlier, later))).where("NOT _guest")
         .withColumn("_taken", F.coalesce("_place", "_near"))
     )
     source = F.when(~unplaced, "own").when(F.col("_near").isNotNull(), "same_ip")
