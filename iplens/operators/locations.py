@@ -112,6 +112,11 @@ def capped_entries(valid: DataFrame, cap: int = 2, ip: str = "ip", location: str
     larger cap counts per IP and joins the counts back to the rows.
     Placeable or not, every row counts toward the cap.
     """
+    return counted_entries(valid, cap, ip, location).drop("n_rows")
+
+
+def counted_entries(valid: DataFrame, cap: int = 2, ip: str = "ip", location: str = "location") -> DataFrame:
+    """:func:`capped_entries`, each with the ``n_rows`` of its IP."""
     parts = location_parts(location)
     keyed = valid.select(
         F.col(ip).alias("ip"),
@@ -119,14 +124,13 @@ def capped_entries(valid: DataFrame, cap: int = 2, ip: str = "ip", location: str
     )
     if cap <= 2:
         per_ip = keyed.groupBy("ip").agg(
-            F.count(F.lit(1)).alias("n"), F.min("loc").alias("lo"), F.max("loc").alias("hi")
-        )
-        rows = per_ip.where(F.col("n") <= cap).select(
-            "ip", F.explode(F.when(F.col("n") == 1, F.array("lo")).otherwise(F.array("lo", "hi"))).alias("loc")
+            F.count(F.lit(1)).alias("n_rows"), F.min("loc").alias("lo"), F.max("loc").alias("hi")
         )
+        pairs = F.when(F.col("n_rows") == 1, F.array("lo")).otherwise(F.array("lo", "hi"))
+        rows = per_ip.where(F.col("n_rows") <= cap).select("ip", "n_rows", F.explode(pairs).alias("loc"))
     else:
-        rows = exclude_frequent_keys(keyed, "ip", cap).select("ip", "loc")
-    return rows.select("ip", "loc.city_name", "loc.region_name")
+        rows = exclude_frequent_keys(keyed, "ip", cap)
+    return rows.select("ip", "loc.city_name", "loc.region_name", "n_rows")
 
 
 def resolve_locations(entries: DataFrame) -> DataFrame:

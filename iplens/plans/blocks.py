@@ -17,7 +17,7 @@ from iplens.functions.ipv4 import ipv4_to_long, is_public_ipv4
 from iplens.functions.locations import location_parts
 from iplens.operators import keys, text
 from iplens.operators.lineage import work_folder
-from iplens.operators.locations import capped_entries
+from iplens.operators.locations import counted_entries
 from iplens.plans import coverage as cov
 from iplens.plans import locations as loc
 from iplens.plans.standard import CAP, MONTH, YEAR, _location_rows, _month_views, _ranges, _valid_ads, table
@@ -108,16 +108,12 @@ def count_keys(spark: SparkSession, root: str, year: int = YEAR, month: int = MO
 def union_location_classes(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     """Placeable location entries of IPs seen once and of IPs seen twice, merged.
 
-    Returns ``ip, city_name, region_name, seen``; the two classes share no IP,
-    so the union keeps every entry.
+    Returns ``ip, city_name, region_name, seen``.  One count per IP yields both
+    classes with their entries, so nothing is split, joined or united again.
     """
-    entries = capped_entries(_location_rows(spark, root, year, month), 2)
-    per_ip = entries.groupBy("ip").agg(F.count(F.lit(1)).alias("seen"))
     placeable = F.col("region_name").isNotNull() & (F.col("region_name") != "")
-    tagged = entries.join(per_ip, "ip").where(placeable)
-    once = tagged.where(F.col("seen") == 1)
-    twice = tagged.where(F.col("seen") == 2)
-    return once.unionByName(twice).select("ip", "city_name", "region_name", "seen")
+    entries = counted_entries(_location_rows(spark, root, year, month), 2).where(placeable)
+    return entries.select("ip", "city_name", "region_name", F.col("n_rows").alias("seen"))
 
 
 def write_unknown_ips(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:

@@ -34,6 +34,7 @@ __all__ = [
     "stream_files",
     "stream_table",
     "work_folder",
+    "write_version",
 ]
 
 
@@ -68,11 +69,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return stream_files(spark, f"{base}[.]parquet", schema, max_files_per_trigger=max_files_per_trigger)
 
 
-def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch under ``path/batch_id=<n>``."""
+def change_log_writer(path: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A ``foreachBatch`` function writing each batch under ``path/batch_id=<n>``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    It returns a reader of the written rows, so what follows in the same batch
+    does not run the stream's state operators again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> DataFrame:
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        return batch.sparkSession.read.schema(batch.schema).parquet(folder)
 
     return write
 
@@ -110,6 +117,11 @@ def read_version(spark: SparkSession, path: str, schema: str, before: int | None
     return spark.read.schema(schema).parquet(f"{path}/version={version}")
 
 
+def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``rows`` as the whole version ``batch_id`` of a published table."""
+    rows.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
 def publish_version(changed: DataFrame, rows: DataFrame, keys: Sequence[str], path: str, batch_id: int, schema: str) -> None:
     """Write version ``batch_id``: the version before it with all rows of the ``changed`` keys replaced by ``rows``.
 
@@ -118,7 +130,7 @@ def publish_version(changed: DataFrame, rows: DataFrame, keys: Sequence[str], pa
     """
     before = read_version(rows.sparkSession, path, schema, batch_id)
     kept = before.join(changed.select(*keys).distinct(), list(keys), "left_anti")
-    kept.unionByName(rows).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    write_version(kept.unionByName(rows), path, batch_id)
 
 
 def run_until_drained(writer, checkpoint: str) -> None:

@@ -7,16 +7,13 @@ current result from the published output.  Results never depend on how input
 is split into micro-batches or on restarts: state lives in Spark's
 checkpointed state store and every batch's output is written idempotently.
 
-Where the built-in stateful operators fit (keyed counts, deduplication) they
-are used.  Two jobs need the value a key had *before* the batch, which no
-built-in aggregate exposes; they use ``applyInPandasWithState`` with a small,
-bounded state per IP:
-
-* coverage totals, to add only the batch's increments to the published totals
-  and count an unknown IP once, when it first appears;
-* the location table, where an IP's state holds at most ``cap`` distinct rows
-  and collapses to a "noisy" flag once it has more, so the change caused by
-  each batch can be emitted at once.
+Rows are counted per IP before anything is joined or remembered, so a gateway
+IP costs one row per task and batch.  State is kept by Spark's built-in
+operators (keyed counts, deduplication) or, for the coverage totals, in the
+versions of a published table whose size is bounded by the address space.
+Only a location change feed with a cap above 2 needs a Python state function
+(``applyInPandasWithState``): an IP's state then holds at most ``cap`` distinct
+rows and collapses to a "noisy" flag once it has more.
 """
 
 from __future__ import annotations
@@ -30,6 +27,8 @@ from iplens.functions.locations import city_of, location_parts, region_of
 from iplens.functions.strings import split_keep_inner
 from iplens.operators.locations import CONFLICT_RULES, location_table, resolve_locations
 from iplens.operators.ranges import RangeIndex
+from iplens.plans.coverage import flag_ip_views
+from iplens.plans.locations import location_table_changes
 from iplens.streaming.state_functions import location_changes
 from iplens.streaming.common import (
     change_log_writer,
@@ -38,44 +37,44 @@ from iplens.streaming.common import (
     read_latest,
     read_version,
     start_change_log,
+    write_version,
 )
 
 # --- coverage -----------------------------------------------------------------------------
 
-_TOTAL_COLUMNS = ("total_rows", "covered_rows", "unknown_ips")
+_COVERAGE = "block bigint, total_rows bigint, covered_rows bigint, unknown binary"
 
 
-def flag_stream(rows: DataFrame, index: RangeIndex, ip: str = "ip") -> DataFrame:
-    """``ip, covered`` for every row of a stream, by an existence join with a static range index."""
-    return index.flag(rows.select(ip), ip).select(ip, "covered")
+def start_coverage(rows: DataFrame, index: RangeIndex, out: str, ip: str = "ip"):
+    """Keep coverage totals of a stream of page views as a versioned table under ``out``.
 
-
-def start_coverage(spark: SparkSession, flagged: DataFrame, out: str):
-    """Keep coverage totals of a flagged stream (``ip, covered``) under ``out``.
-
-    Two branches of the stream meet in one running aggregate: every row, and
-    the first sighting of each unknown IP (``dropDuplicates`` on the IP, whose
-    state remembers the IPs seen).  The aggregate's state holds the totals, so
-    each batch emits the new cumulative row, which is written to the change
-    log ``out`` under its batch.
+    Each batch is reduced to its distinct IPs, which are looked up in the static
+    range index, and added to the version before it.  A version has one row per
+    block of 32,768 addresses: its rows, its covered rows, and a bitmap of the
+    unknown IPs met so far, which counts each of them once.  It has at most
+    131,073 rows for IPv4, however long the stream runs.
     """
-    every_row = flagged.select("ip", "covered", F.lit(False).alias("first_unknown"))
-    first_unknown = (
-        flagged.where(~F.col("covered") & F.col("ip").isNotNull())
-        .dropDuplicates(["ip"])
-        .select("ip", "covered", F.lit(True).alias("first_unknown"))
-    )
-    totals = (
-        every_row.unionByName(first_unknown)
-        .groupBy()
-        .agg(
-            F.count_if(~F.col("first_unknown")).alias("total_rows"),
-            F.count_if(~F.col("first_unknown") & F.col("covered")).alias("covered_rows"),
-            F.count_if("first_unknown").alias("unknown_ips"),
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        unknown_bit = F.when(~F.col("covered"), F.bitmap_bit_position(ip))
+        blocks = (
+            flag_ip_views(batch, index, ip)
+            .groupBy(F.bitmap_bucket_number(ip).alias("block"))
+            .agg(
+                F.sum("views").alias("total_rows"),
+                F.sum(F.when(F.col("covered"), F.col("views")).otherwise(0)).alias("covered_rows"),
+                F.bitmap_construct_agg(unknown_bit).alias("unknown"),
+            )
         )
-    )
-    start_change_log(spark, out, totals.schema)
-    return totals.writeStream.outputMode("update").foreachBatch(change_log_writer(out))
+        so_far = read_version(batch.sparkSession, out, _COVERAGE, batch_id).unionByName(blocks)
+        totals = so_far.groupBy("block").agg(
+            F.sum("total_rows").alias("total_rows"),
+            F.sum("covered_rows").alias("covered_rows"),
+            F.bitmap_or_agg("unknown").alias("unknown"),
+        )
+        write_version(totals, out, batch_id)
+
+    return rows.select(ip).writeStream.outputMode("append").foreachBatch(publish)
 
 
 def read_coverage(spark: SparkSession, out: str) -> DataFrame:
@@ -83,27 +82,31 @@ def read_coverage(spark: SparkSession, out: str) -> DataFrame:
 
     Before any row arrived the totals are zero and the percentage null.
     """
-    log = read_change_log(spark, out)
-    latest = log.agg(F.max_by(F.struct(*_TOTAL_COLUMNS), "batch_id").alias("t"))
-    total = F.coalesce(F.col("t.total_rows"), F.lit(0)).cast("bigint")
-    covered = F.coalesce(F.col("t.covered_rows"), F.lit(0)).cast("bigint")
-    return latest.select(
+    total, covered, unknown = (
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint") for c in ("total_rows", "covered_rows", F.bitmap_count("unknown"))
+    )
+    return read_version(spark, out, _COVERAGE).agg(
         total.alias("total_rows"),
         covered.alias("covered_rows"),
-        F.coalesce(F.col("t.unknown_ips"), F.lit(0)).cast("bigint").alias("unknown_ips"),
+        unknown.alias("unknown_ips"),
         F.try_divide(F.lit(100.0) * covered, total.cast("double")).alias("coverage_pct"),
     )
 
 
-def start_unknown_ips(spark: SparkSession, flagged: DataFrame, out: str):
-    """Keep the views of every unknown IP of a flagged stream as a change log under ``out``."""
-    counts = (
-        flagged.where(~F.col("covered") & F.col("ip").isNotNull())
-        .groupBy("ip")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+def start_unknown_ips(spark: SparkSession, rows: DataFrame, index: RangeIndex, out: str):
+    """Keep the views of every IP that no range covers as a change log under ``out``.
+
+    A running count per IP is Spark's state; only the IPs that a batch changed
+    are looked up in the range index.
+    """
+    counts = rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("views"))
     start_change_log(spark, out, counts.schema)
-    return counts.writeStream.outputMode("update").foreachBatch(change_log_writer(out))
+    write = change_log_writer(out)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write(index.flag(batch, "ip").where(~F.col("covered")).select("ip", "views"), batch_id)
+
+    return counts.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def read_unknown_ips(spark: SparkSession, out: str) -> DataFrame:
@@ -207,28 +210,33 @@ def start_location_table(
     """
     if cap > 2:
         raise ValueError("the aggregate state describes at most two rows per IP; use start_location_changes")
+    per_ip = _ip_state(valid, key)
+    ips_path, table_path = f"{out}/ips", f"{out}/table"
+    start_change_log(spark, ips_path, per_ip.schema)
+    write_ips = change_log_writer(ips_path)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = write_ips(batch, batch_id)
+        if publish_table:
+            publish_version(changed, _table_of(changed, cap), ["ip"], table_path, batch_id, _TABLE)
+
+    return per_ip.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def _ip_state(valid: DataFrame, key: str) -> DataFrame:
+    """Running count of an IP's distinct rows with their smallest and largest location: ``ip, n, lo, hi``."""
     columns = [c for c in valid.columns if c != "ip_long"]
     rows = valid.select(*columns)
     hashed = rows.withColumn("_row_hash", F.xxhash64(row_identity(rows)))
     distinct = hashed.dropDuplicates([key, "_row_hash"])
     parts = location_parts("location")
-    per_ip = (
+    return (
         distinct.select(
             "ip", F.struct(region_of(parts).alias("region_name"), city_of(parts).alias("city_name")).alias("loc")
         )
         .groupBy("ip")
         .agg(F.count(F.lit(1)).alias("n"), F.min("loc").alias("lo"), F.max("loc").alias("hi"))
     )
-    ips_path, table_path = f"{out}/ips", f"{out}/table"
-    start_change_log(spark, ips_path, per_ip.schema)
-    write_ips = change_log_writer(ips_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_ips(batch, batch_id)
-        if publish_table:
-            publish_version(batch, _table_of(batch, cap), ["ip"], table_path, batch_id, _TABLE)
-
-    return per_ip.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def location_table_from_state(spark: SparkSession, out: str, cap: int = 2, conflict: str = "any_repeat") -> DataFrame:
@@ -256,18 +264,49 @@ def start_location_changes(
     out: str,
     cap: int = 2,
     conflict: str = "any_repeat",
-    publish_table: bool = True,
+    key: str = "request_id",
 ):
     """Emit every change of the IP location table as the batch that causes it arrives.
 
     Every batch appends its key-level changes to ``out/changes``
     (``old_city`` null for an added key, ``new_city`` null for a removed
-    one) and, with ``publish_table``, writes the next version of ``out/table``.
-    Each IP's state holds its distinct rows up to ``cap`` and collapses to a
-    "noisy" flag beyond it, so state stays bounded per IP for any cap.
+    one) and writes the next version of ``out/table``.
+
+    With ``cap <= 2`` the state is that of :func:`start_location_table`, and a
+    batch's changes are the difference between the old and new rows of the IPs
+    it touched.  A larger cap needs more of an IP's rows than an aggregate
+    keeps: a state function then holds up to ``cap`` of them per IP.
     """
     if conflict not in CONFLICT_RULES:
         raise ValueError(f"conflict must be one of {CONFLICT_RULES}, not {conflict!r}")
+    changes_path, table_path = f"{out}/changes", f"{out}/table"
+    start_change_log(spark, changes_path, StructType.fromDDL(_CHANGE))
+    write_changes = change_log_writer(changes_path)
+    if cap > 2:
+
+        def publish_changes(batch: DataFrame, batch_id: int) -> None:
+            changes = write_changes(batch, batch_id)
+            added = changes.where(F.col("new_city").isNotNull())
+            rows = added.select("ip", F.col("new_city").alias("city_name"), "region_name")
+            publish_version(changes, rows, ["ip", "region_name"], table_path, batch_id, _TABLE)
+
+        return _changes_by_state(valid, cap, conflict).writeStream.outputMode("append").foreachBatch(publish_changes)
+
+    per_ip = _ip_state(valid, key)
+    write_ips = change_log_writer(f"{out}/ips")
+
+    def publish_difference(batch: DataFrame, batch_id: int) -> None:
+        changed = write_ips(batch, batch_id)
+        new = _table_of(changed, cap, conflict)
+        old = read_version(batch.sparkSession, table_path, _TABLE, batch_id).join(changed.select("ip"), "ip", "left_semi")
+        write_changes(location_table_changes(old, new).drop("change"), batch_id)
+        publish_version(changed, new, ["ip"], table_path, batch_id, _TABLE)
+
+    return per_ip.writeStream.outputMode("update").foreachBatch(publish_difference)
+
+
+def _changes_by_state(valid: DataFrame, cap: int, conflict: str) -> DataFrame:
+    """Key-level changes of the table from a state function that holds up to ``cap`` rows of each IP."""
     parts = location_parts("location")
     keyed = valid.select(
         F.col("ip"),
@@ -275,23 +314,8 @@ def start_location_changes(
         city_of(parts).alias("city_name"),
         region_of(parts).alias("region_name"),
     )
-    changes_path, table_path = f"{out}/changes", f"{out}/table"
-    start_change_log(spark, changes_path, StructType.fromDDL(_CHANGE))
-    write_changes = change_log_writer(changes_path)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id)
-        if publish_table:
-            added = batch.where(F.col("new_city").isNotNull()).select("ip", F.col("new_city").alias("city_name"), "region_name")
-            publish_version(batch, added, ["ip", "region_name"], table_path, batch_id, _TABLE)
-
-    return (
-        keyed.groupBy("ip")
-        .applyInPandasWithState(
-            location_changes(cap, conflict), _CHANGE, _LOCATION_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .writeStream.outputMode("append")
-        .foreachBatch(publish)
+    return keyed.groupBy("ip").applyInPandasWithState(
+        location_changes(cap, conflict), _CHANGE, _LOCATION_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 

@@ -32,24 +32,23 @@ def stored_range_index(spark: SparkSession, range_lines: DataFrame, folder: str)
     return RangeIndex.build(spark.read.parquet(folder))
 
 
-def _flagged_month_views(spark: SparkSession, root: str, work: str, year: int, month: int) -> DataFrame:
-    index = stored_range_index(spark, spark.read.parquet(f"{root.rstrip('/')}/ip_range_lines.parquet"),
-                               f"{work}/ranges")
+def _month_views(spark: SparkSession, root: str, work: str, year: int, month: int) -> tuple[DataFrame, RangeIndex]:
+    lines = spark.read.parquet(f"{root.rstrip('/')}/ip_range_lines.parquet")
     rows = select_month(stream_table(spark, root, "page_views"), year, month)
-    return jobs.flag_stream(rows, index)
+    return rows, stored_range_index(spark, lines, f"{work}/ranges")
 
 
 def streaming_ip_coverage(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     work = work_folder(spark, "coverage")
-    flagged = _flagged_month_views(spark, root, work, year, month)
-    run_until_drained(jobs.start_coverage(spark, flagged, f"{work}/out"), f"{work}/checkpoint")
+    rows, index = _month_views(spark, root, work, year, month)
+    run_until_drained(jobs.start_coverage(rows, index, f"{work}/out"), f"{work}/checkpoint")
     return jobs.read_coverage(spark, f"{work}/out")
 
 
 def streaming_unknown_ips(spark: SparkSession, root: str, year: int = YEAR, month: int = MONTH) -> DataFrame:
     work = work_folder(spark, "unknown-ips")
-    flagged = _flagged_month_views(spark, root, work, year, month)
-    run_until_drained(jobs.start_unknown_ips(spark, flagged, f"{work}/out"), f"{work}/checkpoint")
+    rows, index = _month_views(spark, root, work, year, month)
+    run_until_drained(jobs.start_unknown_ips(spark, rows, index, f"{work}/out"), f"{work}/checkpoint")
     return jobs.read_unknown_ips(spark, f"{work}/out")
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 from compare import duckdb_rows, normalised, spark_rows
 from conftest import data_dir
 from iplens.operators.locations import valid_ad_rows
+from iplens.operators.ranges import RangeIndex
 from iplens.plans import locations as loc
 from iplens.plans import reference_sql as R
 from iplens.plans import standard as S
@@ -59,7 +62,7 @@ def test_coverage_stream_survives_restart_and_batching(spark, scratch):
 
     def run():
         rows = select_month(stream_files(spark, incoming, schema, max_files_per_trigger=1), 2018, 7)
-        run_until_drained(jobs.start_coverage(spark, jobs.flag_stream(rows, index), out), ckpt)
+        run_until_drained(jobs.start_coverage(rows, index, out), ckpt)
 
     _feed(files[:3], incoming)
     run()
@@ -67,11 +70,32 @@ def test_coverage_stream_survives_restart_and_batching(spark, scratch):
     run()
     got = normalised(spark_rows(jobs.read_coverage(spark, out)))
     assert got == normalised(spark_rows(S.ip_coverage_month(spark, root)))
-    batches = spark.read.parquet(out).where("batch_id >= 0").select("batch_id").distinct().count()
-    assert batches == 6
+    versions = spark.read.parquet(out)
+    assert versions.select("version").distinct().count() == 6
 
 
-def _location_restart(spark, scratch, start):
+def test_coverage_stream_counts_an_unknown_ip_once_over_all_batches(spark, scratch):
+    # Addresses at both ends of a bitmap block, repeated in later batches, with null and the highest address.
+    batches = [[5, 32767, 32768, None], [5, 32768, 32769, 2**32 - 1], [0, 0, 5, None, 2**32 - 1]]
+    index = RangeIndex.build(spark.createDataFrame([(32768, 32768)], "ip_from bigint, ip_to bigint"))
+    for number, ips in enumerate(batches, 1):
+        spark.createDataFrame([(ip,) for ip in ips], "ip bigint").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        rows = stream_files(spark, f"{scratch}/in", StructType.fromDDL("ip bigint"))
+        run_until_drained(jobs.start_coverage(rows, index, f"{scratch}/out"), f"{scratch}/state")
+        run_until_drained(jobs.start_unknown_ips(spark, rows, index, f"{scratch}/unknown"), f"{scratch}/unknown-state")
+        seen = [ip for part in batches[:number] for ip in part]
+        unknown = Counter(ip for ip in seen if ip not in (None, 32768))
+        total, covered, unknown_ips, pct = jobs.read_coverage(spark, f"{scratch}/out").first()
+        assert (total, covered, unknown_ips) == (len(seen), seen.count(32768), len(unknown))
+        assert pct == pytest.approx(100 * covered / total)
+        assert dict(map(tuple, jobs.read_unknown_ips(spark, f"{scratch}/unknown").collect())) == unknown
+
+
+def test_coverage_before_any_row(spark, scratch):
+    assert tuple(jobs.read_coverage(spark, f"{scratch}/out").first()) == (0, 0, 0, None)
+
+
+def _location_restart(spark, scratch, start, cap=2):
     root = str(data_dir() / "sf0.001")
     files = _staged_parts(spark, f"{root}/dsp_log.parquet", f"{scratch}/staged", 5)
     incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
@@ -79,13 +103,13 @@ def _location_restart(spark, scratch, start):
 
     def run():
         rows = valid_ad_rows(select_month(stream_files(spark, incoming, schema, max_files_per_trigger=2), 2018, 7))
-        run_until_drained(start(spark, rows, out), ckpt)
+        run_until_drained(start(spark, rows, out, cap), ckpt)
 
     _feed(files[:2], incoming)
     run()
     _feed(files[2:], incoming)
     run()
-    return out, normalised(spark_rows(S.ip_location_table(spark, root)))
+    return out, normalised(spark_rows(S.ip_location_table(spark, root, cap=cap)))
 
 
 def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch):
@@ -94,8 +118,9 @@ def test_location_stream_survives_restart_and_ends_at_batch_table(spark, scratch
     assert normalised(spark_rows(jobs.location_table_from_state(spark, out))) == want
 
 
-def test_location_change_feed_survives_restart_and_ends_at_batch_table(spark, scratch):
-    out, want = _location_restart(spark, scratch, jobs.start_location_changes)
+@pytest.mark.parametrize("cap", [1, 2, 3])
+def test_location_change_feed_survives_restart_and_ends_at_batch_table(spark, scratch, cap):
+    out, want = _location_restart(spark, scratch, jobs.start_location_changes, cap)
     assert normalised(spark_rows(jobs.read_location_table(spark, out))) == want
     assert normalised(spark_rows(jobs.table_from_changes(spark, out))) == want
     changes = jobs.read_location_changes(spark, out)
